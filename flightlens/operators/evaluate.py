@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 
 def auc(df: DataFrame, score: str, label: str, num_bins: int = 0) -> float | None:
@@ -40,3 +40,45 @@ def rmse(df: DataFrame, target: str, prediction: str, name: str = "rmse") -> Dat
 
 def rmse_value(df: DataFrame, target: str, prediction: str) -> float | None:
     return rmse(df, target, prediction).first()[0]
+
+
+def metrics_frame(spark: SparkSession, predictions: DataFrame, include_correlations: bool = True) -> DataFrame:
+    """Rows (metric, value) over scored test rows.
+
+    Two exact AUCs (classifier probability against its 0/1 label), two RMSEs
+    (regressor against its cleaned label) and, optionally, the Pearson
+    correlation of actual and of predicted departure/arrival delays. The
+    RMSEs and correlations come from one aggregation pass.
+    """
+    one = predictions.agg(
+        F.sqrt(F.avg(F.pow(F.col("DEPARTURE_DELAY") - F.col("PREDICTED_DEPARTURE_DELAY"), 2))).alias("d"),
+        F.sqrt(F.avg(F.pow(F.col("ARRIVAL_DELAY") - F.col("PREDICTED_ARRIVAL_DELAY"), 2))).alias("a"),
+        F.corr("DEPARTURE_DELAY", "ARRIVAL_DELAY").alias("c"),
+        F.corr("PREDICTED_DEPARTURE_DELAY", "PREDICTED_ARRIVAL_DELAY").alias("pc"),
+    ).first()
+    values = [
+        ("departure_classification_auc",
+         auc(predictions, "DEPARTURE_DELAYED_PROBABILITY", "DEPARTURE_DELAYED", num_bins=0)),
+        ("arrival_classification_auc",
+         auc(predictions, "ARRIVAL_DELAYED_PROBABILITY", "ARRIVAL_DELAYED", num_bins=0)),
+        ("departure_regression_rmse", one["d"]),
+        ("arrival_regression_rmse", one["a"]),
+    ]
+    if include_correlations:
+        values += [
+            ("departure_arrival_correlation", _finite(one["c"])),
+            ("predicted_departure_arrival_correlation", _finite(one["pc"])),
+        ]
+    return metric_rows(spark, values)
+
+
+def _finite(v):
+    return None if v is None or v != v else float(v)
+
+
+METRIC_SCHEMA = StructType([StructField("metric", StringType(), False), StructField("value", DoubleType(), True)])
+
+
+def metric_rows(spark: SparkSession, values: list[tuple[str, float | None]]) -> DataFrame:
+    """A (metric, value) DataFrame from a handful of computed numbers."""
+    return spark.createDataFrame([(k, None if v is None else float(v)) for k, v in values], METRIC_SCHEMA)

@@ -107,10 +107,10 @@ DELAY_PATTERN_SQL = f"select FLIGHT_ID, DEPARTURE_DELAY, ARRIVAL_DELAY, {_PATTER
 PATTERN_COUNTS_SQL = f"select {_PATTERN} as delay_pattern, count(*) as count from flights group by 1"
 
 CONDITIONAL_DELAY_PROB_SQL = """
-select count_if(DEPARTURE_DELAY > 0) as delayed_departures,
-       count_if(DEPARTURE_DELAY > 0 and ARRIVAL_DELAY > 0) as delayed_both,
-       count_if(DEPARTURE_DELAY > 0 and ARRIVAL_DELAY > 0)::double
-         / nullif(count_if(DEPARTURE_DELAY > 0), 0) as probability
+select count(*) filter (where DEPARTURE_DELAY > 0) as delayed_departures,
+       count(*) filter (where DEPARTURE_DELAY > 0 and ARRIVAL_DELAY > 0) as delayed_both,
+       count(*) filter (where DEPARTURE_DELAY > 0 and ARRIVAL_DELAY > 0)::double
+         / nullif(count(*) filter (where DEPARTURE_DELAY > 0), 0) as probability
 from flights"""
 
 DELAYED_DEPARTURES_SQL = """
@@ -125,12 +125,12 @@ from flights"""
 
 DELAY_PROPAGATION_REPORT_SQL = f"""
 with p as (select {_PATTERN} as pat, DEPARTURE_DELAY, ARRIVAL_DELAY from flights)
-select 'PROPAGATED' as metric, count_if(pat = 'PROPAGATED')::double as value from p
-union all select 'COMPENSATED', count_if(pat = 'COMPENSATED')::double from p
-union all select 'NEW_DELAY', count_if(pat = 'NEW_DELAY')::double from p
-union all select 'ON_TIME', count_if(pat = 'ON_TIME')::double from p
+select 'PROPAGATED' as metric, count(*) filter (where pat = 'PROPAGATED')::double as value from p
+union all select 'COMPENSATED', count(*) filter (where pat = 'COMPENSATED')::double from p
+union all select 'NEW_DELAY', count(*) filter (where pat = 'NEW_DELAY')::double from p
+union all select 'ON_TIME', count(*) filter (where pat = 'ON_TIME')::double from p
 union all select 'P_ARRIVAL_GIVEN_DEPARTURE',
-  count_if(DEPARTURE_DELAY > 0 and ARRIVAL_DELAY > 0)::double / nullif(count_if(DEPARTURE_DELAY > 0), 0) from p"""
+  count(*) filter (where DEPARTURE_DELAY > 0 and ARRIVAL_DELAY > 0)::double / nullif(count(*) filter (where DEPARTURE_DELAY > 0), 0) from p"""
 
 PATTERN_COUNTS_BY_AIRLINE_SQL = f"""
 select f.AIRLINE, a.AIRLINE as AIRLINE_NAME, {_PATTERN} as delay_pattern, count(*) as flights
@@ -139,10 +139,10 @@ group by 1, 2, 3"""
 
 CONDITIONAL_PROB_BY_ORIGIN_SQL = """
 select f.ORIGIN_AIRPORT, p.AIRPORT as ORIGIN_AIRPORT_NAME, count(*) as flights,
-       count_if(DEPARTURE_DELAY > 0) as delayed_departures,
-       count_if(DEPARTURE_DELAY > 0 and ARRIVAL_DELAY > 0) as delayed_both,
-       count_if(DEPARTURE_DELAY > 0 and ARRIVAL_DELAY > 0)::double
-         / nullif(count_if(DEPARTURE_DELAY > 0), 0) as probability
+       count(*) filter (where DEPARTURE_DELAY > 0) as delayed_departures,
+       count(*) filter (where DEPARTURE_DELAY > 0 and ARRIVAL_DELAY > 0) as delayed_both,
+       count(*) filter (where DEPARTURE_DELAY > 0 and ARRIVAL_DELAY > 0)::double
+         / nullif(count(*) filter (where DEPARTURE_DELAY > 0), 0) as probability
 from flights f left join airports p on f.ORIGIN_AIRPORT = p.IATA_CODE
 group by 1, 2"""
 
@@ -159,7 +159,7 @@ group by 1, 2"""
 DELAY_BY_DEPARTURE_HOUR_SQL = f"""
 select {_HOUR.format(c="SCHEDULED_DEPARTURE")} as DEPARTURE_HOUR, count(*) as flights,
        avg(DEPARTURE_DELAY) as mean_departure_delay, avg(ARRIVAL_DELAY) as mean_arrival_delay,
-       count_if(DEPARTURE_DELAY > 0)::double / count(*) as delayed_share
+       count(*) filter (where DEPARTURE_DELAY > 0)::double / count(*) as delayed_share
 from flights group by 1"""
 
 CORR_ACTUAL_DELAYS_SQL = """
@@ -179,7 +179,7 @@ with r as (
   select (ARRIVAL_DELAY > 0) as pos, rank() over (order by DEPARTURE_DELAY) as lo,
          count(*) over (partition by DEPARTURE_DELAY) as ties
   from flights where DEPARTURE_DELAY is not null and ARRIVAL_DELAY is not null),
-s as (select count_if(pos)::double as p, count_if(not pos)::double as n,
+s as (select count(*) filter (where pos)::double as p, count(*) filter (where not pos)::double as n,
              sum(case when pos then lo + (ties - 1) / 2.0 else 0 end) as rank_sum from r)
 select case when p = 0 or n = 0 then null else (rank_sum - p * (p + 1) / 2.0) / (p * n) end as auc from s"""
 

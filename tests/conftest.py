@@ -26,6 +26,8 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("flightlens-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "8")
     )
     session = builder.getOrCreate()
