@@ -286,3 +286,19 @@ def binary_targets(spark: SparkSession, base_dir: str) -> DataFrame:
 def distance_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
     bucketizer = Bucketizer(splits=DISTANCE_SPLITS, inputCol="DISTANCE", outputCol="DISTANCE_BUCKET")
     return bucketizer.transform(cleaned(spark, base_dir)).select("FLIGHT_ID", "DISTANCE", "DISTANCE_BUCKET")
+
+
+# ---------------------------------------------------------------- status merge
+def flight_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the whole status feed into flights; write and return the state table.
+
+    The table is written to a folder named by the inputs' digest, so merging
+    the same inputs again rewrites identical rows.
+    """
+    from flightlens.operators.status import STATE_COLUMNS, merge_status
+    from flightlens.plans import workspace
+
+    t = _t(spark, base_dir)
+    out = workspace.job_folder(spark, "status", t.fingerprint(["flights", "flight_feed"]))
+    merge_status(t.flights(), t.feed()).select(*STATE_COLUMNS).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -60,6 +60,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small text file's content (through the Hadoop filesystem), or None if absent."""
     if not path_exists(spark, path):
         return None
-    return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

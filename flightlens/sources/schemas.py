@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -23,6 +24,7 @@ _TYPES = {
     "double": DoubleType(),
     "string": StringType(),
     "timestamp": TimestampType(),
+    "timestamp_ntz": TimestampNTZType(),
 }
 
 
@@ -61,8 +63,9 @@ AIRPORTS_SCHEMA = _schema(
     "LATITUDE double, LONGITUDE double"
 )
 
+# Feed times are wall-clock UTC values without a zone (timestamp_ntz).
 FEED_SCHEMA = _schema(
-    "FEED_SEQ bigint, FLIGHT_ID bigint, EVENT_TIME timestamp, INGEST_TIME timestamp, "
+    "FEED_SEQ bigint, FLIGHT_ID bigint, EVENT_TIME timestamp_ntz, INGEST_TIME timestamp_ntz, "
     "STATUS string, AIRLINE string, FLIGHT_NUMBER bigint, ORIGIN_AIRPORT string, "
     "DESTINATION_AIRPORT string, YEAR int, MONTH int, DAY int, DAY_OF_WEEK int, "
     "SCHEDULED_DEPARTURE int, SCHEDULED_ARRIVAL int, SCHEDULED_TIME double, "
