@@ -302,3 +302,35 @@ def flight_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     out = workspace.job_folder(spark, "status", t.fingerprint(["flights", "flight_feed"]))
     merge_status(t.flights(), t.feed()).select(*STATE_COLUMNS).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- raw CSV export
+def _csv_ingested(spark: SparkSession, base_dir: str) -> str:
+    """Parse the export lines once per input into the shared folder; return that folder."""
+    from flightlens.plans import workspace
+    from flightlens.sources import csv_export
+
+    t = _t(spark, base_dir)
+    out = workspace.job_folder(spark, "csv_ingest", t.fingerprint(["flight_csv_lines"]))
+    if not workspace.path_exists(spark, f"{out}/parsed/_SUCCESS"):
+        csv_export.ingest(t.csv_lines(), f"{out}/parsed")
+    return f"{out}/parsed"
+
+
+def flights_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed flights rows of every valid export line (invalid lines go to the quarantine)."""
+    from flightlens.sources import csv_export
+
+    return csv_export.typed_flights(spark, _csv_ingested(spark, base_dir))
+
+
+def csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    from flightlens.sources import csv_export
+
+    return csv_export.quarantine(spark, _csv_ingested(spark, base_dir))
+
+
+def csv_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from flightlens.sources import csv_export
+
+    return csv_export.line_counts(spark, _csv_ingested(spark, base_dir))
