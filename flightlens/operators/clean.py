@@ -7,7 +7,7 @@ statistics as literals, so cleaning new rows costs no extra job. The fitted
 statistics are Params of ``RobustCleanerModel``, saved and loaded with the
 rest of the feature pipeline.
 
-Order matters and follows the reference job: statistics come from the raw
+Order matters: statistics come from the raw
 columns; nulls take the median, then every value is clamped to
 ``[q1 - 1.5 IQR, q3 + 1.5 IQR]``.
 """

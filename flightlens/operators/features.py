@@ -31,7 +31,7 @@ ENGINEERED_COLUMNS = [
 DISTANCE_SPLITS = [0.0, 500.0, 1000.0, 1500.0, 2000.0, float("inf")]
 
 # Numeric slots after the one-hot blocks and DISTANCE_BUCKET, in vector order.
-REFERENCE_NUMERIC_FEATURES = [
+ALL_NUMERIC_FEATURES = [
     "DEPARTURE_DELAY", "ARRIVAL_DELAY", "ELAPSED_TIME", "AIR_TIME", "DISTANCE",
     "HAVERSINE_DISTANCE", "DEPARTURE_HOUR", "ARRIVAL_HOUR", "DELAY_RATIO", "DAY_OF_WEEK", "MONTH",
 ]
@@ -44,11 +44,11 @@ FEATURES = "features"
 SCALED_FEATURES = "scaled_features"
 
 
-def numeric_features(feature_set: str = "reference") -> list[str]:
-    if feature_set == "reference":
-        return list(REFERENCE_NUMERIC_FEATURES)
+def numeric_features(feature_set: str = "all") -> list[str]:
+    if feature_set == "all":
+        return list(ALL_NUMERIC_FEATURES)
     if feature_set == "leak_free":
-        return [c for c in REFERENCE_NUMERIC_FEATURES if c not in POST_FLIGHT_COLUMNS]
+        return [c for c in ALL_NUMERIC_FEATURES if c not in POST_FLIGHT_COLUMNS]
     raise ValueError(f"unknown feature_set {feature_set!r}")
 
 
@@ -92,7 +92,7 @@ class NullToNaN(Transformer, _ColumnsParams, DefaultParamsReadable, DefaultParam
 
 
 def feature_pipeline(
-    feature_set: str = "reference",
+    feature_set: str = "all",
     approx_quantiles: bool = False,
     with_mean: bool = True,
     categorical_columns: list[str] = CATEGORICAL_COLUMNS,
@@ -100,7 +100,7 @@ def feature_pipeline(
     """Cleaning + engineering + encoding + scaling, as one Pipeline.
 
     ``with_mean=False`` keeps one-hot blocks sparse (centring makes every
-    vector dense); the default matches the reference job.
+    vector dense).
     """
     idx = [c + INDEX_SUFFIX for c in categorical_columns]
     enc = [c + ENCODED_SUFFIX for c in categorical_columns]

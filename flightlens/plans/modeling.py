@@ -2,7 +2,7 @@
 
 The encoding reports share one feature pipeline fitted on all enriched
 flights. The model reports share one training run over all flights, and the
-reproduction of the original job (25 % sample) is another run; each is
+standard training job (a 25 % sample) is another run; each is
 trained once per input and reused from its saved folder (see ``training``).
 """
 
@@ -149,7 +149,7 @@ def leak_free_training(spark: SparkSession, base_dir: str) -> DataFrame:
     return training.ensure(spark, base_dir, training.LEAK_FREE).metrics()
 
 
-# ---------------------------------------------------------------- the original job (25 % sample)
+# ---------------------------------------------------------------- the standard training job (25 % sample)
 def delay_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train (or retrain, overwriting) the sampled run and return its six test metrics."""
     return training.train(spark, base_dir, training.SAMPLED).metrics()

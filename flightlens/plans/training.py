@@ -57,7 +57,7 @@ class TrainingConfig:
     """Settings of one training run.
 
     ``sample_fraction`` None trains on every flight; ``fit_on`` 'all' fits
-    the feature pipeline on all rows before the split (as the original job),
+    the feature pipeline on all rows before the split (the standard job),
     'train' on train rows only. ``with_mean`` False scales without centring,
     which keeps the wide one-hot vectors sparse; the models are unaffected
     (logistic regression has an intercept, and tree splits are
@@ -66,7 +66,7 @@ class TrainingConfig:
 
     name: str
     sample_fraction: float | None = None
-    feature_set: str = "reference"
+    feature_set: str = "all"
     fit_on: str = "all"
     with_mean: bool = False
     seed: int = 42
@@ -80,7 +80,7 @@ class TrainingConfig:
 
 # All flights, pipeline fitted before the split: the setting of the model queries.
 ALL_FLIGHTS = TrainingConfig("all_flights")
-# The original job: a 25 % Bernoulli sample of flights.
+# The standard training job: a 25 % Bernoulli sample of flights.
 SAMPLED = TrainingConfig("sampled", sample_fraction=0.25)
 # No post-flight features; cleaning, vocabularies and scaling fitted on train rows only.
 LEAK_FREE = TrainingConfig("leak_free", feature_set="leak_free", fit_on="train")
@@ -186,7 +186,7 @@ def train(spark: SparkSession, base_dir: str, cfg: TrainingConfig = SAMPLED) ->
 
     run = TrainingRun(spark, folder, cfg, pipeline, models)
     predictions = run.predictions()
-    metrics = evaluate.metrics_frame(spark, predictions, include_correlations=cfg.feature_set == "reference")
+    metrics = evaluate.metrics_frame(spark, predictions, include_correlations=cfg.feature_set == "all")
     train_n = int(split_counts["train"])
     joined_n = int(split_counts["joined"])
     run.manifest = {
