@@ -288,3 +288,51 @@ select FLIGHT_ID, DISTANCE,
             when DISTANCE < 1500 then 2.0::double when DISTANCE < 2000 then 3.0::double
             else 4.0::double end as DISTANCE_BUCKET
 from c"""
+
+PREDICTION_FANOUT_SIZE_SQL = """
+select sum(n)::bigint as "rows", count(*)::bigint as distinct_keys,
+       coalesce(sum(n * n), 0)::bigint as joined_rows, coalesce(max(n * n), 0)::bigint as largest_key_rows
+from (select FLIGHT_NUMBER, count(*) as n from flights where FLIGHT_NUMBER is not null group by 1)"""
+
+# Latest message per flight (greatest EVENT_TIME, then FEED_SEQ) over one copy of each flights row.
+FLIGHT_STATUS_UPSERT_SQL = """
+with latest as (
+  select * from (select *, row_number() over (partition by FLIGHT_ID order by EVENT_TIME desc, FEED_SEQ desc) rn
+                 from flight_feed) where rn = 1),
+base as (select distinct on (FLIGHT_ID) * from flights order by FLIGHT_ID)
+select coalesce(l.FLIGHT_ID, b.FLIGHT_ID) as FLIGHT_ID,
+  case when l.FLIGHT_ID is not null then upper(trim(l.STATUS))
+       when b.CANCELLED = 1 then 'CANCELLED' when b.DIVERTED = 1 then 'DIVERTED' else 'ARRIVED' end as STATUS,
+  case when l.FLIGHT_ID is not null then l.AIRLINE else b.AIRLINE end as AIRLINE,
+  case when l.FLIGHT_ID is not null then l.FLIGHT_NUMBER else b.FLIGHT_NUMBER end as FLIGHT_NUMBER,
+  case when l.FLIGHT_ID is not null then l.ORIGIN_AIRPORT else b.ORIGIN_AIRPORT end as ORIGIN_AIRPORT,
+  case when l.FLIGHT_ID is not null then l.DESTINATION_AIRPORT else b.DESTINATION_AIRPORT end as DESTINATION_AIRPORT,
+  case when l.FLIGHT_ID is not null then l.SCHEDULED_DEPARTURE else b.SCHEDULED_DEPARTURE end as SCHEDULED_DEPARTURE,
+  case when l.FLIGHT_ID is not null then l.DEPARTURE_DELAY else b.DEPARTURE_DELAY end as DEPARTURE_DELAY,
+  case when l.FLIGHT_ID is not null then l.ARRIVAL_DELAY else b.ARRIVAL_DELAY end as ARRIVAL_DELAY,
+  l.EVENT_TIME as LAST_EVENT_TIME
+from base b full outer join latest l on b.FLIGHT_ID = l.FLIGHT_ID"""
+
+_LABELS = "\n  union all ".join(f"select '{c}' as \"column\", {c} as label from c" for c in TWELVE)
+
+# Vocabulary: labels ranked by descending count, ties by label.
+STRING_INDEX_SQL = f"""
+with c as ({CLEANED_FLIGHTS_SQL}),
+l as ({_LABELS}),
+n as (select "column", label, count(*) as cnt from l group by 1, 2)
+select "column", label, cnt::bigint as "rows",
+       (row_number() over (partition by "column" order by cnt desc, label) - 1)::integer as label_index
+from n"""
+
+_LABELS_BY_ROW = "\n  union all ".join(
+    f"select FLIGHT_ID, '{c}' as \"column\", {c} as label from c" for c in TWELVE
+)
+
+ONE_HOT_ENCODE_SQL = f"""
+with c as ({CLEANED_FLIGHTS_SQL}),
+v as ({STRING_INDEX_SQL}),
+s as (select "column", count(*)::integer as size from v group by 1),
+r as ({_LABELS_BY_ROW})
+select r.FLIGHT_ID, r."column", s.size, v.label_index as slot
+from r join s on r."column" = s."column"
+left join v on r."column" = v."column" and r.label = v.label"""

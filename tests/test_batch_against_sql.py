@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from flightlens.plans import batch
+from flightlens.plans import batch, modeling
 from flightlens.plans import batch_sql as sql
 from tests.conftest import duck, rows_equal
 
@@ -50,6 +50,12 @@ PAIRS = {
     "engineer_features": sql.ENGINEER_FEATURES_SQL,
     "binary_targets": sql.BINARY_TARGETS_SQL,
     "distance_bucket": sql.DISTANCE_BUCKET_SQL,
+    "prediction_fanout_size": sql.PREDICTION_FANOUT_SIZE_SQL,
+}
+
+MODEL_PAIRS = {
+    "string_index": sql.STRING_INDEX_SQL,
+    "one_hot_encode": sql.ONE_HOT_ENCODE_SQL,
 }
 
 
@@ -66,3 +72,15 @@ def test_job_matches_sql(spark, name, folder, sf001):
     duck_rows = rel.fetchall()
     assert [c.lower() for c in df.columns] == [c.lower() for c in duck_cols]
     rows_equal(df.collect(), duck_rows, df.columns, digits=6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(MODEL_PAIRS))
+def test_encoding_matches_sql(spark, name, folder, sf001):
+    import os
+
+    base = os.path.join(os.path.dirname(sf001), folder)
+    df = getattr(modeling, name)(spark, base)
+    rel = duck(base).execute(MODEL_PAIRS[name])
+    assert [c.lower() for c in df.columns] == [d[0].lower() for d in rel.description]
+    rows_equal(df.collect(), rel.fetchall(), df.columns, digits=6)

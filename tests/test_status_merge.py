@@ -6,6 +6,7 @@ import datetime as dt
 
 from flightlens.operators.status import STATE_COLUMNS, merge_status
 from flightlens.plans import batch
+from flightlens.plans.batch_sql import FLIGHT_STATUS_UPSERT_SQL
 from tests.conftest import duck, rows_equal
 
 FLIGHTS = "FLIGHT_ID bigint, AIRLINE string, FLIGHT_NUMBER bigint, ORIGIN_AIRPORT string, DESTINATION_AIRPORT string, SCHEDULED_DEPARTURE int, DEPARTURE_DELAY double, ARRIVAL_DELAY double, CANCELLED int, DIVERTED int"
@@ -44,27 +45,8 @@ def test_latest_message_wins(spark):
     assert sorted(again) == sorted(state.values())
 
 
-STATUS_SQL = """
-with latest as (
-  select * from (select *, row_number() over (partition by FLIGHT_ID order by EVENT_TIME desc, FEED_SEQ desc) rn
-                 from flight_feed) where rn = 1),
-base as (select distinct on (FLIGHT_ID) * from flights order by FLIGHT_ID)
-select coalesce(l.FLIGHT_ID, b.FLIGHT_ID) as FLIGHT_ID,
-  case when l.FLIGHT_ID is not null then upper(trim(l.STATUS))
-       when b.CANCELLED = 1 then 'CANCELLED' when b.DIVERTED = 1 then 'DIVERTED' else 'ARRIVED' end as STATUS,
-  case when l.FLIGHT_ID is not null then l.AIRLINE else b.AIRLINE end,
-  case when l.FLIGHT_ID is not null then l.FLIGHT_NUMBER else b.FLIGHT_NUMBER end,
-  case when l.FLIGHT_ID is not null then l.ORIGIN_AIRPORT else b.ORIGIN_AIRPORT end,
-  case when l.FLIGHT_ID is not null then l.DESTINATION_AIRPORT else b.DESTINATION_AIRPORT end,
-  case when l.FLIGHT_ID is not null then l.SCHEDULED_DEPARTURE else b.SCHEDULED_DEPARTURE end,
-  case when l.FLIGHT_ID is not null then l.DEPARTURE_DELAY else b.DEPARTURE_DELAY end,
-  case when l.FLIGHT_ID is not null then l.ARRIVAL_DELAY else b.ARRIVAL_DELAY end,
-  l.EVENT_TIME as LAST_EVENT_TIME
-from base b full outer join latest l on b.FLIGHT_ID = l.FLIGHT_ID"""
-
-
 def test_given_tables_match_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         df = batch.flight_status_upsert(spark, folder)
         assert df.columns == STATE_COLUMNS
-        rows_equal(df.collect(), duck(folder).execute(STATUS_SQL).fetchall(), df.columns)
+        rows_equal(df.collect(), duck(folder).execute(FLIGHT_STATUS_UPSERT_SQL).fetchall(), df.columns)
