@@ -57,7 +57,7 @@ def estimators(seed: int = 42) -> dict:
 
     def rf(label):
         return RandomForestRegressor(featuresCol=SCALED_FEATURES, labelCol=label, numTrees=RF_TREES,
-                                     maxDepth=RF_DEPTH, seed=seed)
+                                     maxDepth=RF_DEPTH, seed=seed, cacheNodeIds=True)
 
     return {
         DEP_CLASS: lr(LABELS[DEP_CLASS]),

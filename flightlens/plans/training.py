@@ -137,6 +137,7 @@ def run_folder(spark: SparkSession, tables: FlightTables, cfg: TrainingConfig) -
 
 
 def _fit_models(train: DataFrame, cfg: TrainingConfig) -> mdl.DelayModels:
+    """Fit the models one after another (each forest holds its own binned copy of the rows)."""
     fitted = mdl.DelayModels()
     for name, est in mdl.estimators(cfg.seed).items():
         if name in cfg.model_names:
