@@ -93,8 +93,11 @@ def sample_flights(spark: SparkSession, base_dir: str, fraction: float = 0.25, s
 
 
 def train_test_split(spark: SparkSession, base_dir: str, train_weight: float = 0.8, seed: int = 42) -> DataFrame:
+    """FLIGHT_ID and SPLIT for every flights row, by the training job's hash split."""
+    from flightlens.plans.training import with_hash_split
+
     flights = _t(spark, base_dir).flights().select("FLIGHT_ID")
-    return sampling.with_split(flights, train_weight, seed)
+    return with_hash_split(flights, train_weight, seed)
 
 
 def first_five_flights(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
