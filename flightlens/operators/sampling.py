@@ -1,10 +1,11 @@
-"""Random sampling and train/test splitting.
-
-Both are single map-side passes (no shuffle). Spark's Bernoulli sampler and
-``rand(seed)`` draw from a per-partition generator seeded by ``seed`` and the
-partition index, so a re-executed task (say after a lost executor) redraws
-exactly the same rows as long as the input's partitioning is unchanged --
-which holds when they run directly over a file scan or a checkpointed table.
+"""Random sampling and small ordered selections.
+
+Sampling is a single map-side pass (no shuffle). Spark's Bernoulli sampler
+draws from a per-partition generator seeded by ``seed`` and the partition
+index, so a re-executed task (say after a lost executor) redraws exactly the
+same rows as long as the input's partitioning is unchanged -- which holds when
+it runs directly over a file scan or a written table. The train/test split
+uses a hash of the row id instead (see ``plans.training``).
 """
 
 from __future__ import annotations
@@ -18,13 +19,6 @@ def sample_rows(df: DataFrame, fraction: float = 0.25, seed: int = 42) -> DataFr
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def with_split(df: DataFrame, train_weight: float = 0.8, seed: int = 42, column: str = "SPLIT") -> DataFrame:
-    """Add ``column`` = 'train' with probability ``train_weight``, else 'test'."""
-    return df.withColumn(
-        column, F.when(F.rand(seed) < F.lit(train_weight), F.lit("train")).otherwise(F.lit("test"))
-    )
-
-
 def smallest_by(df: DataFrame, column: str, n: int) -> DataFrame:
     """The ``n`` rows with the smallest ``column`` (a top-k: each task keeps only n rows)."""
     return df.orderBy(F.col(column).asc_nulls_last()).limit(n)
