@@ -46,7 +46,7 @@ def fitted_pipeline(spark: SparkSession, base_dir: str) -> PipelineModel:
                 return model
         except Exception:  # unreadable partial save: fit again
             pass
-    model = feature_pipeline().fit(_enriched(spark, base_dir))
+    model = feature_pipeline(with_mean=False).fit(_enriched(spark, base_dir))
     model.write().overwrite().save(f"{folder}/feature_pipeline")
     workspace.write_text(spark, f"{folder}/manifest.json", json.dumps({"uid": model.uid}))
     return model

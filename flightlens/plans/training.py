@@ -39,7 +39,7 @@ from flightlens.operators.features import SCALED_FEATURES, feature_pipeline
 from flightlens.plans import workspace
 from flightlens.sources.tables import FlightTables
 
-CODE_VERSION = "1"
+CODE_VERSION = "2"
 SPLIT = "SPLIT"
 TRAIN, TEST = "train", "test"
 
