@@ -336,3 +336,30 @@ r as ({_LABELS_BY_ROW})
 select r.FLIGHT_ID, r."column", s.size, v.label_index as slot
 from r join s on r."column" = s."column"
 left join v on r."column" = v."column" and r.label = v.label"""
+
+_SCALED = [
+    "DISTANCE_BUCKET", "DEPARTURE_DELAY", "ARRIVAL_DELAY", "ELAPSED_TIME", "AIR_TIME", "DISTANCE",
+    "HAVERSINE_DISTANCE", "DEPARTURE_HOUR", "ARRIVAL_HOUR", "DELAY_RATIO", "DAY_OF_WEEK", "MONTH",
+]
+
+
+def _z(c: str) -> str:
+    sd = f"stddev_samp({c}) over ()"
+    return f"case when {sd} = 0 then 0.0::double else ({c} - avg({c}) over ()) / {sd} end as {c}_Z"
+
+
+# z-scores of the non-one-hot feature slots over all cleaned, engineered rows.
+STANDARD_SCALE_SQL = f"""
+with c as ({CLEANED_FLIGHTS_SQL}),
+f as (
+  select FLIGHT_ID,
+         case when DISTANCE < 500 then 0.0 when DISTANCE < 1000 then 1.0 when DISTANCE < 1500 then 2.0
+              when DISTANCE < 2000 then 3.0 else 4.0 end::double as DISTANCE_BUCKET,
+         DEPARTURE_DELAY, ARRIVAL_DELAY, ELAPSED_TIME, AIR_TIME, DISTANCE,
+         {_HAV_CLEANED} as HAVERSINE_DISTANCE,
+         {_HOUR.format(c="SCHEDULED_DEPARTURE")}::double as DEPARTURE_HOUR,
+         {_HOUR.format(c="SCHEDULED_ARRIVAL")}::double as ARRIVAL_HOUR,
+         case when SCHEDULED_TIME > 0 then ARRIVAL_DELAY / SCHEDULED_TIME else 0.0::double end as DELAY_RATIO,
+         DAY_OF_WEEK::double as DAY_OF_WEEK, MONTH::double as MONTH
+  from c)
+select FLIGHT_ID, {", ".join(_z(c) for c in _SCALED)} from f"""

@@ -56,6 +56,7 @@ PAIRS = {
 MODEL_PAIRS = {
     "string_index": sql.STRING_INDEX_SQL,
     "one_hot_encode": sql.ONE_HOT_ENCODE_SQL,
+    "standard_scale": sql.STANDARD_SCALE_SQL,
 }
 
 
