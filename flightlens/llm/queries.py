@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import decontaminate, mixing, quality, simhash, token_files
+from flightlens.llm import decontaminate, mixing, quality, simhash, token_files, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -43,3 +43,12 @@ def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The benchmark items found in each document, reworded ones included."""
     return decontaminate.find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of each document, learnt from two thirds of the labelled ones."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    labels = _table(spark, base_dir, "labels").select("doc_id", "toxic").distinct()
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs.where(~held_out).join(labels, "doc_id")).alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))
