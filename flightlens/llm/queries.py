@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import decontaminate, mixing, quality, simhash, token_files, toxicity
+from flightlens.llm import decontaminate, language_model, lines, mixing, quality, recompression, simhash, suffixes, token_files, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,25 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = _table(spark, base_dir, "labels").select("doc_id", "toxic").distinct()
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs.where(~held_out).join(labels, "doc_id")).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))
+
+
+def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What remains of each document without the passages of 35 words or more that occur elsewhere."""
+    cut = recompression.remove_repeats(_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.col("cut.sha256").alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The passages of 50 words or more that documents share."""
+    return suffixes.shared_passages(_table(spark, base_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of each document under the recurrent model and under word frequencies alone."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    return language_model.score_documents(_table(spark, base_dir, "documents"), held_out)
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines of each document that repeat an earlier line of the corpus, small changes included."""
+    return lines.drop_repeated_lines(_table(spark, base_dir, "documents")).select("doc_id", "n_lines", "dropped")
