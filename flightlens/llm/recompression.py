@@ -99,15 +99,19 @@ def compress(words: np.ndarray, first: np.ndarray, rounds: int, most_words: int
 def symbol_anchors(words: np.ndarray, first: np.ndarray, width: int, rounds: int) -> Anchors:
     """The anchor of the window from each word, from the symbols of a compressed text.
 
-    It is the least name among symbols that depend on nothing outside the window; equal windows have equal
-    anchors. ``UNSURE`` if there is none.
+    It is the longest symbol, by name among equally long ones, that depends on nothing outside the window; so equal
+    windows have equal anchors, and few others share them. ``UNSURE`` if there is none.
     """
     s = compress(words, first, rounds)
+    s = s._replace(name=(np.uint64(63) - s.size.astype(np.uint64) << np.uint64(58)) | (s.name >> np.uint64(6)))
     best = np.full(len(words) + 1, np.iinfo(np.uint64).max)
-    reach = s.low - (s.high - width)  # how many windows, less one, contain all that the symbol depends on
-    for shift in range(int(min(width, reach.max(initial=-1) + 1))):
-        some = np.flatnonzero((reach >= shift) & (s.low >= shift))
-        np.minimum.at(best, s.low[some] - shift, s.name[some])
+    order = np.argsort(s.name)[::-1]  # of several symbols for a window, the last one written, and so the least, stays
+    low, name = s.low[order], s.name[order]
+    reach = np.minimum(low, low - (s.high[order] - width))  # how many windows, less one, contain all it depends on
+    for shift in range(int(reach.max(initial=-1)) + 1):
+        some = np.flatnonzero(reach >= shift)
+        at = low[some] - shift
+        best[at] = np.minimum(best[at], name[some])
     best = best[:-1]
     return Anchors(np.where(best == np.iinfo(np.uint64).max, np.uint64(UNSURE), best), s.name, s.text)
 

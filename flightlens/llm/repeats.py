@@ -88,10 +88,13 @@ def repeated_windows(docs: DataFrame, width: int, anchoring: Anchoring) -> DataF
     same = (keyed["key"] == hits["key"]) & keyed["doc_id"].eqNullSafe(hits["reader"])
     kind = "struct<place:array<int>,window:array<long>>"
     found = keyed.join(hits, same).select(keyed["key"], "copies", F.arrow_udf(lambda t, names: _window_lists(t, names, width, anchoring), kind)("text", "names").alias("w"))
-    cells = saved(found.dropDuplicates(["key"]).where(F.size("w.place") > 0)).select("key", "copies", F.explode(F.arrays_zip("w.place", "w.window")).alias("c"))
-    cells = cells.select("key", "copies", F.col("c.place").alias("place"), F.col("c.window").alias("window"))
-    again = cells.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
-    return cells.join(again, "window").groupBy("key").agg(F.collect_list("place").alias("places"))
+    # Windows travel with a short number for their text in place of its key.
+    found = saved(found.dropDuplicates(["key"]).where(F.size("w.place") > 0)).withColumn("row", F.monotonically_increasing_id())
+    cells = found.select("row", "copies", F.explode(F.arrays_zip("w.place", "w.window")).alias("c"))
+    again = cells.groupBy(F.col("c.window").alias("window")).agg(F.sum("copies").alias("n")).where("n > 1").select("window")
+    cells = cells.select("row", F.col("c.place").alias("place"), F.col("c.window").alias("window"))
+    places = cells.join(again, "window").groupBy("row").agg(F.collect_list("place").alias("places"))
+    return found.select("row", "key").join(places, "row").select("key", "places")
 
 
 CUT = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "text": pa.string(), "sha256": pa.string()})
