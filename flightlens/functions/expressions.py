@@ -94,3 +94,10 @@ def hhmm_hour(hhmm: str | Column) -> Column:
 def normalized_status(status: str | Column = "STATUS") -> Column:
     """Feed status trimmed and upper-cased."""
     return F.upper(F.trim(_c(status)))
+
+
+def pearson(x: str, y: str) -> Column:
+    """Aggregate: Pearson correlation over rows with both values; null if either is constant there."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    spread = F.stddev_pop(F.when(both, F.col(x))) * F.stddev_pop(F.when(both, F.col(y)))
+    return F.try_divide(F.covar_pop(x, y), spread).cast("double")

@@ -18,6 +18,7 @@ from flightlens.functions.expressions import (
     haversine_km,
     hhmm_hour,
     is_delayed,
+    pearson,
 )
 
 
@@ -192,9 +193,7 @@ def delay_by_departure_hour(flights: DataFrame, threshold: float = 0.0) -> DataF
 
 def corr_delays(df: DataFrame, x: str = "DEPARTURE_DELAY", y: str = "ARRIVAL_DELAY", name: str = "corr") -> DataFrame:
     """One row: Pearson correlation over rows where both are non-null (null if undefined)."""
-    both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    c = F.corr(x, y)
-    return both.agg(F.when(F.isnan(c), F.lit(None)).otherwise(c).cast("double").alias(name))
+    return df.agg(pearson(x, y).alias(name))
 
 
 def fanout_size(df: DataFrame, key: str = "FLIGHT_NUMBER") -> DataFrame:

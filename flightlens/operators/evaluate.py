@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from flightlens.functions.expressions import pearson
+
 
 def auc(df: DataFrame, score: str, label: str, num_bins: int = 0) -> float | None:
     """Area under the ROC curve of ``score`` against a 0/1 ``label``; None if a class is empty."""
@@ -53,8 +55,8 @@ def metrics_frame(spark: SparkSession, predictions: DataFrame, include_correlati
     one = predictions.agg(
         F.sqrt(F.avg(F.pow(F.col("DEPARTURE_DELAY") - F.col("PREDICTED_DEPARTURE_DELAY"), 2))).alias("d"),
         F.sqrt(F.avg(F.pow(F.col("ARRIVAL_DELAY") - F.col("PREDICTED_ARRIVAL_DELAY"), 2))).alias("a"),
-        F.corr("DEPARTURE_DELAY", "ARRIVAL_DELAY").alias("c"),
-        F.corr("PREDICTED_DEPARTURE_DELAY", "PREDICTED_ARRIVAL_DELAY").alias("pc"),
+        pearson("DEPARTURE_DELAY", "ARRIVAL_DELAY").alias("c"),
+        pearson("PREDICTED_DEPARTURE_DELAY", "PREDICTED_ARRIVAL_DELAY").alias("pc"),
     ).first()
     values = [
         ("departure_classification_auc",
@@ -66,16 +68,12 @@ def metrics_frame(spark: SparkSession, predictions: DataFrame, include_correlati
     ]
     if include_correlations:
         values += [
-            ("departure_arrival_correlation", _finite(one["c"])),
-            ("predicted_departure_arrival_correlation", _finite(one["pc"])),
+            ("departure_arrival_correlation", one["c"]),
+            ("predicted_departure_arrival_correlation", one["pc"]),
         ]
     return metric_rows(spark, values)
 
 
-def _finite(v):
-    return None if v is None or v != v else float(v)
-
-
 METRIC_SCHEMA = StructType([StructField("metric", StringType(), False), StructField("value", DoubleType(), True)])
 
 

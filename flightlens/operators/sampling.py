@@ -1,11 +1,9 @@
 """Random sampling and small ordered selections.
 
-Sampling is a single map-side pass (no shuffle). Spark's Bernoulli sampler
-draws from a per-partition generator seeded by ``seed`` and the partition
-index, so a re-executed task (say after a lost executor) redraws exactly the
-same rows as long as the input's partitioning is unchanged -- which holds when
-it runs directly over a file scan or a written table. The train/test split
-uses a hash of the row id instead (see ``plans.training``).
+Sampling is a single map-side pass (no shuffle). A row's place in its file
+decides whether it is taken, so the same files and seed give the same rows
+however the files are split among tasks. The train/test split uses a hash of
+the row id instead (see ``plans.training``).
 """
 
 from __future__ import annotations
@@ -15,8 +13,9 @@ from pyspark.sql import functions as F
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.25, seed: int = 42) -> DataFrame:
-    """Bernoulli sample without replacement: each row kept independently with ``fraction``."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Sample without replacement of rows read from files: each row is kept independently with ``fraction``."""
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return df.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
 def smallest_by(df: DataFrame, column: str, n: int) -> DataFrame:

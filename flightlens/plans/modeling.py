@@ -15,6 +15,7 @@ from pyspark.ml.feature import StandardScalerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.functions.expressions import pearson
 from flightlens.operators import encoding, enrich, evaluate, models as mdl, sampling, scoring
 from flightlens.operators.clean import RobustCleanerModel
 from flightlens.operators.features import feature_pipeline, stage_of
@@ -135,12 +136,9 @@ def metrics_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def corr_predicted_delays(spark: SparkSession, base_dir: str) -> DataFrame:
-    def finite(c):
-        return F.when(F.isnan(c), F.lit(None)).otherwise(c).cast("double")
-
     return _all_flights(spark, base_dir).agg(
-        finite(F.corr("PREDICTED_DEPARTURE_DELAY", "PREDICTED_ARRIVAL_DELAY")).alias("predicted_corr"),
-        finite(F.corr("DEPARTURE_DELAY", "ARRIVAL_DELAY")).alias("actual_corr"),
+        pearson("PREDICTED_DEPARTURE_DELAY", "PREDICTED_ARRIVAL_DELAY").alias("predicted_corr"),
+        pearson("DEPARTURE_DELAY", "ARRIVAL_DELAY").alias("actual_corr"),
     )
 
 
