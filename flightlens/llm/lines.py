@@ -32,26 +32,41 @@ def _with_bits(lines: DataFrame) -> DataFrame:
     return planes.transform(counted).withColumn("bits", number).drop("words", "counts", "sides")
 
 
-def near_lines(lines: DataFrame, distance: int = 3, similarity: float = 0.8) -> DataFrame:
-    """Pairs ``a``-``b`` of different lines (``key``, ``line``) at most ``distance`` bits apart and alike in letters.
+def _alike(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a``-``b`` whose lines differ in few letters. Only lines in a pair are read again."""
+    pairs = saved(pairs.distinct())
+    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
+    texts = saved(lines.join(wanted, "key", "left_semi").select("key", "line"))
+    one, two = texts.select(F.col("key").alias("a"), F.col("line").alias("x")), texts.select(F.col("key").alias("b"), F.col("line").alias("y"))
+    limit = F.floor((1 - similarity) * F.greatest(F.length("x"), F.length("y"))).cast("int")
+    alike = (F.abs(F.length("x") - F.length("y")) <= limit) & (F.levenshtein("x", "y") <= limit)
+    return saved(pairs.join(one, "a").join(two, "b").where(alike).select("a", "b"))
+
+
+def line_groups(lines: DataFrame, distance: int = 3, similarity: float = 0.8) -> DataFrame:
+    """``node`` and ``component`` for lines (``key``, ``line``) linked to others: at most ``distance`` bits apart, and
+    alike in letters.
 
-    Of five blocks of bits, three changed bits leave two as they were: lines meet on each pair of blocks. Only lines
-    that have met one are read again to compare their letters.
+    Of five blocks of bits, three changed bits leave two as they were: lines meet on each pair of blocks. At first
+    every line is compared with one line of each block only. What is not grouped by then is compared in pairs, so
+    the versions of a common line are not all held against each other, yet no link between groups is missed.
     """
     marked = saved(_with_bits(lines).select("key", "bits"))
     blocks = [F.shiftrightunsigned("bits", BLOCK * i).bitwiseAND(F.lit((1 << BLOCK) - 1)) for i in range(-(-BITS // BLOCK))]
     pairs = [F.xxhash64(F.lit(i), F.lit(j), blocks[i], blocks[j]) for i, j in combinations(range(len(blocks)), len(blocks) - distance)]
     met = marked.select("key", "bits", F.explode(F.array(*pairs)).alias("block"))
-    other = met.select(F.col("key").alias("b"), F.col("bits").alias("other"), "block")
-    close = (F.col("key") < F.col("b")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= distance)
-    found = saved(met.join(other, "block").where(close).select(F.col("key").alias("a"), "b").distinct())
-    wanted = found.select(F.col("a").alias("key")).union(found.select(F.col("b").alias("key"))).distinct()
-    texts = saved(lines.join(wanted, "key", "left_semi").select("key", "line"))
-    one, two = texts.select(F.col("key").alias("a"), F.col("line").alias("x")), texts.select(F.col("key").alias("b"), F.col("line").alias("y"))
-    longest = F.greatest(F.length("x"), F.length("y"))
-    limit = F.floor((1 - similarity) * longest).cast("int")
-    alike = (F.abs(F.length("x") - F.length("y")) <= limit) & (F.levenshtein("x", "y") <= limit)
-    return found.join(one, "a").join(two, "b").where(alike).select("a", "b")
+    close = F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= distance
+
+    least = met.groupBy("block").agg(F.min(F.struct("key", "bits")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    least = least.select("block", F.col("first.key").alias("a"), F.col("first.bits").alias("other"))
+    stars = _alike(met.join(least, "block").where((F.col("key") != F.col("a")) & close).select("a", F.col("key").alias("b")), lines, similarity)
+    groups = saved(connected_components(stars))
+
+    grouped = marked.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    met = saved(grouped).select("key", "bits", "component", F.explode(F.array(*pairs)).alias("block"))
+    other = met.select(F.col("key").alias("b"), F.col("bits").alias("other"), F.col("component").alias("apart"), "block")
+    rest = met.join(other, "block").where((F.col("key") < F.col("b")) & (F.col("component") != F.col("apart")) & close)
+    return connected_components(stars.union(_alike(rest.select(F.col("key").alias("a"), "b"), lines, similarity)))
 
 
 def drop_repeated_lines(docs: DataFrame, least_words: int = 5, distance: int = 3, similarity: float = 0.8) -> DataFrame:
@@ -68,7 +83,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 5, distance: int = 3
     at = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "version", "place")
     narrow = saved(placed.select(F.xxhash64("line").alias("key"), at.alias("at")))
     lines = placed.select(F.xxhash64("line").alias("key"), "line").groupBy("key").agg(F.first("line").alias("line"))
-    groups = connected_components(near_lines(lines, distance, similarity)).select(F.col("node").alias("key"), "component")
+    groups = line_groups(lines, distance, similarity).select(F.col("node").alias("key"), "component")
     first = narrow.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")).join(groups, "key", "left")
     first = saved(first.withColumn("component", F.coalesce("component", "key")))
     kept = first.groupBy(F.struct("component").alias("k")).agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
