@@ -272,7 +272,7 @@ def _fit(texts: DataFrame, network: Network) -> Network:
                 flat = np.concatenate([v.ravel() for v in own.weights.values()]).astype(np.float32)
                 yield pa.record_batch({"weights": pa.array([flat.tobytes()], pa.binary()), "seen": pa.array([seen], pa.int64())})
 
-        part = texts.where(F.col("turn") == turn).repartition(size.parts, "key").select("text").mapInArrow(learn, "weights binary, seen long").collect()
+        part = texts.where(F.col("turn") == turn).select("text").repartition(size.parts).mapInArrow(learn, "weights binary, seen long").collect()
         if part:
             total = sum(r["seen"] for r in part)
             flat = sum(np.frombuffer(r["weights"], np.float32) * np.float32(r["seen"] / total) for r in part)

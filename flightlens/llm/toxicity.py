@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -149,11 +150,18 @@ def train(texts: list[str], toxic: np.ndarray, limits: TrainingLimits = Training
     be toxic, while every sentence of a clean one is clean; so the choice of words and the fit take turns.
     """
     seen: dict[bytes, list[int]] = {}
-    sentences: list[tuple[int, list[bytes]]] = []
+    number: dict[bytes, int] = {}  # sentences are kept as word numbers
+    flat, sizes, owners = array("i"), array("i"), array("i")
     for i, text in enumerate(texts):
-        parts = [s.encode().lower().split() for s in re.split(r"(?<=[.!?])\s|\n", text or "")]
-        sentences += [(i, s) for s in parts if s]
-        for w in {w.strip(b".,;:!?") for s in parts for w in s}:
+        found = set()
+        for sentence in re.split(r"(?<=[.!?])\s|\n", text or ""):
+            words = sentence.encode().lower().split()
+            if words:
+                flat.extend(number.setdefault(w, len(number)) for w in words)
+                sizes.append(len(words))
+                owners.append(i)
+                found.update(w.strip(b".,;:!?") for w in words)
+        for w in found:
             seen.setdefault(w, [0, 0])[int(toxic[i])] += 1
     many = [max(1, int((toxic == k).sum())) for k in (0, 1)]
     excess = {w: (n[1] / many[1] - n[0] / many[0]) / np.sqrt((n[0] + n[1] + 1) / len(texts)) for w, n in seen.items() if w and len(w) > 2}
@@ -165,22 +173,22 @@ def train(texts: list[str], toxic: np.ndarray, limits: TrainingLimits = Training
         return scorer
     marks = _features(telling)
     scorer = Scorer(_summed(marks, np.full(len(marks), 1 / len(marks))))
-    flat = [w for _, s in sentences for w in s]
-    data = split_words(pa.array([b" ".join(flat).decode()]))
-    bounds = np.concatenate(([0], np.cumsum([len(s) for _, s in sentences])))
-    owner = np.array([i for i, _ in sentences])
+    listed = list(number)
+    data = split_words(pa.array([b" ".join(listed).decode()]))
+    flat, owner = np.frombuffer(flat, np.int32), np.frombuffer(owners, np.int32)
+    bounds = np.concatenate(([0], np.cumsum(np.frombuffer(sizes, np.int32))))
     for turn in range(limits.rounds):
-        score = scorer.of_words(data)
+        score = scorer.of_words(data)[flat]
         worst = np.array([a + int(np.argmax(score[a:b])) for a, b in zip(bounds, bounds[1:])])
         order = np.lexsort((-score[worst], owner))
         leads = order[np.unique(owner[order], return_index=True)[1]]  # the worst sentence of each document
         clean = order[toxic[owner[order]] == 0]
         hard = clean[np.argsort(-score[worst[clean]], kind="stable")][:4000]
         chosen = np.concatenate([leads[toxic[owner[leads]] == 1], np.union1d(leads[toxic[owner[leads]] == 0], hard)])
-        words = [flat[k] for k in worst[chosen]]
+        words = [listed[flat[k]] for k in worst[chosen]]
         label = np.where(toxic[owner[chosen]] == 1, 1.0, -1.0)
         if turn == 0:
-            near = list(dict.fromkeys(flat[k] for k in worst[hard]))[: limits.landmarks - len(marks)]
+            near = list(dict.fromkeys(listed[flat[k]] for k in worst[hard]))[: limits.landmarks - len(marks)]
             marks += _features(near)
             values, vectors = np.linalg.eigh(_kernel(marks, marks))
             kept = values > 1e-6 * values[-1]
@@ -189,7 +197,10 @@ def train(texts: list[str], toxic: np.ndarray, limits: TrainingLimits = Training
         mapped = _kernel(_features(list(distinct)), marks) @ half
         weights, bias = _fit_margin(mapped[[distinct[w] for w in words]], label, limits.penalty)
         scorer = Scorer(_summed(marks, half @ weights), bias)
-    _fit_scale(scorer, scorer.of_texts(pa.array([t or "" for t in texts])), toxic)
+    score, margins = scorer.of_words(data)[flat], np.full(len(texts), -1.0)
+    places = np.searchsorted(owner, np.unique(owner))
+    margins[np.unique(owner)] = np.maximum.reduceat(score, bounds[:-1][places]) if len(flat) else -1.0
+    _fit_scale(scorer, margins, toxic)
     return scorer
 
 
