@@ -136,7 +136,7 @@ class Network:
 
     def back(self, steps: list[tuple], errors: np.ndarray, learn: dict) -> None:
         """Send the states' errors back through the steps."""
-        w, h, later = self.weights, self.size.state, 0
+        w, later, given = self.weights, 0, []
         for (token, state, kept, reset, new), error in zip(reversed(steps), errors[::-1]):
             error = error + later
             turned = error * (1 - kept) * (1 - new**2)
@@ -144,14 +144,18 @@ class Network:
             gates = np.concatenate([error * (state - new) * kept * (1 - kept), held * state * reset * (1 - reset)], 1)
             learn["turn"] += (reset * state).T @ turned
             learn["gates"] += state.T @ gates
-            np.add.at(learn["embed"], token, np.concatenate([gates, turned], 1))
+            given.append(np.concatenate([gates, turned], 1))
             later = error * kept + held * reset + gates @ w["gates"].T
+        tokens = np.concatenate([step[0] for step in reversed(steps)])
+        order = np.argsort(tokens, kind="stable")
+        first = np.flatnonzero(np.diff(tokens[order], prepend=-1))
+        learn["embed"][tokens[order[first]]] += np.add.reduceat(np.concatenate(given)[order], first)
 
 
 def _lanes(first: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
     """Lay texts end to end in lanes of about equal length: each text's lane and its beginning there.
 
-    The longest come first, each in the shortest lane so far."""
+    The longest texts come first, each in the shortest lane so far; lanes are numbered from the longest down."""
     import heapq
 
     size = np.diff(first)
@@ -161,7 +165,9 @@ def _lanes(first: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
         used, k = heapq.heappop(heap)
         lane[i], begin[i] = k, used
         heapq.heappush(heap, (used + int(size[i]), k))
-    return lane, begin
+    rank = np.empty(lanes, int)
+    rank[[k for _, k in sorted(heap, reverse=True)]] = np.arange(lanes)
+    return rank[lane], begin
 
 
 def _laid_out(network: Network, words: Words) -> tuple[np.ndarray, ...]:
@@ -191,6 +197,12 @@ def _laid_out(network: Network, words: Words) -> tuple[np.ndarray, ...]:
     return *tables, count
 
 
+def _windows(owner: np.ndarray, steps: int) -> Iterator[tuple[slice, slice]]:
+    """Windows of ``steps`` steps over the lanes that have not ended before."""
+    for low in range(0, len(owner), steps):
+        yield slice(low, low + steps), slice(0, int((owner[low] >= 0).sum()))
+
+
 def log_probability(network: Network, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each text's log10 probability of classes and frequent words, its end included; and all words' counts.
 
@@ -199,8 +211,8 @@ def log_probability(network: Network, words: Words) -> tuple[np.ndarray, np.ndar
     given, group, member, owner, count = _laid_out(network, words)
     total = np.zeros(len(words.first) - 1)
     state, start = np.zeros((given.shape[1], network.size.state), np.float32), len(network.weights["embed"]) - 1
-    for low in range(0, len(given), network.size.unroll):
-        part, states = slice(low, low + network.size.unroll), []
+    for part in _windows(owner, 4 * network.size.unroll):
+        state, states = state[part[1]], []
         for token in given[part]:
             state, _ = network.step(token, state * (token != start)[:, None])
             states.append(state)
@@ -210,31 +222,37 @@ def log_probability(network: Network, words: Words) -> tuple[np.ndarray, np.ndar
     return total / np.log(10), count
 
 
-def train(network: Network, words: Words) -> None:
-    """One pass over the texts by truncated backpropagation through time, with Adam's step sizes."""
+def train(network: Network, words: Words, least: int = 2048) -> None:
+    """One pass over the texts by truncated backpropagation through time, with Adam's step sizes.
+
+    The weights change whenever errors of ``least`` words have come together, however few texts are side by side.
+    """
     given, group, member, owner, _ = _laid_out(network, words)
-    start = len(network.weights["embed"]) - 1
-    mean = {k: np.zeros_like(v) for k, v in network.weights.items()}
-    spread = {k: np.zeros_like(v) for k, v in network.weights.items()}
-    state = np.zeros((given.shape[1], network.size.state), np.float32)
-    for turn, low in enumerate(range(0, len(given), network.size.unroll), 1):
-        part, steps, states = slice(low, low + network.size.unroll), [], []
+    start, weights = len(network.weights["embed"]) - 1, network.weights
+    mean, spread, learn = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(3))
+    state, tokens, turn = np.zeros((given.shape[1], network.size.state), np.float32), 0, 0
+    for part in _windows(owner, network.size.unroll):
+        state, steps, states = state[part[1]], [], []
         for token in given[part]:
             state, step = network.step(token, state * (token != start)[:, None])
             steps.append(step)
             states.append(state)
         real = owner[part] >= 0
-        learn = {k: np.zeros_like(v) for k, v in network.weights.items()}
         errors = np.zeros((len(steps), *state.shape), np.float32)
         errors[real] = network.output(np.array(states)[real], group[part][real], member[part][real], learn)
         network.back(steps, errors, learn)
-        tokens = int(real.sum())
-        rate = network.size.rate * min(1.0, tokens / 2048)  # few texts side by side say little about the way
-        for name, weight in network.weights.items():
+        tokens += int(real.sum())
+        if tokens < least and part[0].stop < len(owner):
+            continue
+        turn += 1
+        rate = network.size.rate * min(1.0, tokens / least)  # few words say little about the way
+        for name, weight in weights.items():
             slope = learn[name] / max(1, tokens)
             mean[name] = 0.9 * mean[name] + 0.1 * slope
             spread[name] = 0.99 * spread[name] + 0.01 * slope**2
             weight -= rate * (mean[name] / (1 - 0.9**turn)) / (np.sqrt(spread[name] / (1 - 0.99**turn)) + 1e-6)
+            learn[name][:] = 0
+        tokens = 0
 
 
 def _word_counts(texts: DataFrame, groups: int) -> DataFrame:
