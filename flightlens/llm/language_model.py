@@ -64,6 +64,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _raised(scores: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of a linear layer's scores and their sums.
+
+    States lie between -1 and 1, so the weights bound the scores; only where these could leave the range of single
+    precision is each row's maximum taken off first.
+    """
+    if (np.abs(weights).sum(0) + np.abs(bias)).max() > 60:
+        scores -= scores.max(1, keepdims=True)
+    raised = np.exp(scores)
+    return raised, raised @ np.ones(raised.shape[1], np.float32)
+
+
 class Network:
     """Gated recurrent unit; the output first names the next word's class, then the word within the class."""
 
@@ -106,9 +118,7 @@ class Network:
         """
         w = self.weights
         scores = states @ w["classes"] + w["class_bias"]
-        scores -= scores.max(1, keepdims=True)
-        raised = np.exp(scores)
-        total = raised.sum(1)
+        raised, total = _raised(scores, w["classes"], w["class_bias"])
         rows = np.arange(len(group))
         out = scores[rows, group] - np.log(total)
         if learn is not None:
@@ -122,9 +132,7 @@ class Network:
         for g in np.flatnonzero(np.diff(bounds)):
             some, own = order[bounds[g] : bounds[g + 1]], slice(self.offset[g], self.offset[g + 1])
             scores = states[some] @ w["words"][own].T + w["word_bias"][own]
-            scores -= scores.max(1, keepdims=True)
-            raised = np.exp(scores)
-            total = raised.sum(1)
+            raised, total = _raised(scores, w["words"][own].T, w["word_bias"][own])
             out[some] += scores[np.arange(len(some)), member[some]] - np.log(total)
             if learn is not None:
                 error = raised / total[:, None]
