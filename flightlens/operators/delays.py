@@ -8,7 +8,7 @@ than small ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.expressions import (
@@ -196,6 +196,39 @@ def corr_delays(df: DataFrame, x: str = "DEPARTURE_DELAY", y: str = "ARRIVAL_DEL
     return df.agg(pearson(x, y).alias(name))
 
 
+LATE_ARRIVAL_MINUTES = 15  #: from here on an arrival counts as late, and its delay has reported causes
+CAUSES = ["AIR_SYSTEM_DELAY", "SECURITY_DELAY", "AIRLINE_DELAY", "LATE_AIRCRAFT_DELAY", "WEATHER_DELAY"]
+
+
+def delay_causes(flights: DataFrame) -> DataFrame:
+    """Per YEAR, MONTH and AIRLINE: late arrivals and the minutes that each cause adds to them (0 if none is given)."""
+    return (
+        flights.where(F.col("ARRIVAL_DELAY") >= LATE_ARRIVAL_MINUTES)
+        .groupBy("YEAR", "MONTH", "AIRLINE")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("FLIGHTS"),
+            *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in CAUSES],
+        )
+    )
+
+
+def aircraft_rotations(flights: DataFrame) -> DataFrame:
+    """Each flown flight with the flight that the same aircraft made just before on that day.
+
+    Copies of a flight count once. The first flight of the day (LEG 1) has no previous one.
+    """
+    flown = flights.where(F.col("TAIL_NUMBER").isNotNull() & (F.col("CANCELLED") == 0)).dropDuplicates(["FLIGHT_ID"])
+    day = Window.partitionBy("TAIL_NUMBER", "YEAR", "MONTH", "DAY").orderBy("SCHEDULED_DEPARTURE", "FLIGHT_ID")
+    return flown.select(
+        "FLIGHT_ID",
+        "TAIL_NUMBER",
+        F.row_number().over(day).alias("LEG"),
+        F.lag("FLIGHT_ID").over(day).alias("PREVIOUS_FLIGHT_ID"),
+        F.lag("ARRIVAL_DELAY").over(day).alias("PREVIOUS_ARRIVAL_DELAY"),
+        "DEPARTURE_DELAY",
+    )
+
+
 def fanout_size(df: DataFrame, key: str = "FLIGHT_NUMBER") -> DataFrame:
     """Size of the many-to-many self-join on ``key`` without building it.
 

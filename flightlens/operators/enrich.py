@@ -5,10 +5,10 @@ a null code matches nothing, and an unmatched flight keeps its row with null
 attributes. The airport list plays two roles (origin and destination).
 
 Scale: the lookup lists are dimensions. Before joining, one small aggregate
-over each list proves its keys unique (a repeated key would multiply flights)
-and measures its row count; a list under ``broadcast_max_rows`` is broadcast
-(a map-side hash join: the fact table is never shuffled, so hub-airport skew
-costs nothing). A larger list falls back to the planner's shuffle join, where
+over each list proves its keys unique (a repeated key would multiply flights).
+Spark broadcasts a list whose size in bytes is below
+``spark.sql.autoBroadcastJoinThreshold``, so the fact table is not shuffled
+and hub-airport skew costs nothing; a larger one takes a shuffle join, where
 adaptive execution splits skewed partitions.
 """
 
@@ -19,8 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 1_000_000
-
 AIRPORT_ATTRIBUTES = {
     "AIRPORT": "AIRPORT_NAME",
     "CITY": "CITY",
@@ -71,19 +69,11 @@ def key_stats(dim: DataFrame, key: str, table: str) -> KeyStats:
     return KeyStats(table, row["rows"], row["distinct_codes"], row["repeated_codes"], row["null_codes"])
 
 
-def check_lookup(dim: DataFrame, key: str, table: str, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Validate a lookup list's keys; return whether it is small enough to broadcast.
-
-    Raises ``RepeatedLookupKey`` when a non-null code repeats.
-    """
+def check_lookup(dim: DataFrame, key: str, table: str) -> None:
+    """Raise ``RepeatedLookupKey`` when a non-null code repeats."""
     stats = key_stats(dim, key, table)
     if stats.repeated_codes > 0:
         raise RepeatedLookupKey(f"{table}: {stats.repeated_codes} code(s) of {key} appear more than once")
-    return stats.rows <= broadcast_max_rows
-
-
-def _sized(dim: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(dim) if small else dim
 
 
 def rename_airlines(airlines: DataFrame) -> DataFrame:
@@ -111,7 +101,7 @@ def enrich_airline(flights: DataFrame, airlines: DataFrame, *, checked: bool = T
     """Add AIRLINE_IATA_CODE and AIRLINE_NAME by a left lookup on AIRLINE."""
     dim = rename_airlines(airlines)
     if checked:
-        dim = _sized(dim, check_lookup(dim, "AIRLINE_IATA_CODE", "airlines"))
+        check_lookup(dim, "AIRLINE_IATA_CODE", "airlines")
     return _left_lookup(flights, dim, "AIRLINE", "AIRLINE_IATA_CODE", keep_key=True)
 
 
@@ -120,7 +110,7 @@ def enrich_airport(flights: DataFrame, airports: DataFrame, role: str, *, checke
     dim = airport_role(airports, role)
     code = f"_{ROLE_PREFIX[role]}CODE"
     if checked:
-        dim = _sized(dim, check_lookup(dim, code, "airports"))
+        check_lookup(dim, code, "airports")
     return _left_lookup(flights, dim, ROLE_KEY[role], code, keep_key=False)
 
 
@@ -131,12 +121,11 @@ def enrich_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame)
     list is checked once and serves both roles.
     """
     air = rename_airlines(airlines)
-    air = _sized(air, check_lookup(air, "AIRLINE_IATA_CODE", "airlines"))
-    ports_small = check_lookup(airports, "IATA_CODE", "airports")
+    check_lookup(air, "AIRLINE_IATA_CODE", "airlines")
+    check_lookup(airports, "IATA_CODE", "airports")
     out = _left_lookup(flights, air, "AIRLINE", "AIRLINE_IATA_CODE", keep_key=True)
     for role in ("origin", "dest"):
-        dim = _sized(airport_role(airports, role), ports_small)
-        out = _left_lookup(out, dim, ROLE_KEY[role], f"_{ROLE_PREFIX[role]}CODE", keep_key=False)
+        out = _left_lookup(out, airport_role(airports, role), ROLE_KEY[role], f"_{ROLE_PREFIX[role]}CODE", keep_key=False)
     return out.select(*flights.columns, *ENRICHED_EXTRA_COLUMNS)
 
 

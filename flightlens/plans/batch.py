@@ -138,7 +138,17 @@ def conditional_delay_prob(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delayed_departures(spark: SparkSession, base_dir: str) -> DataFrame:
-    return delays.delayed_departures(_t(spark, base_dir).flights())
+    return delays.delayed_departures(_t(spark, base_dir).flights(F.col("DEPARTURE_DELAY") > 0))
+
+
+def delay_cause_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes of arrival delay by cause, per carrier and month."""
+    return delays.delay_causes(_t(spark, base_dir).flights(F.col("ARRIVAL_DELAY") >= delays.LATE_ARRIVAL_MINUTES))
+
+
+def aircraft_rotation_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each flight beside the same aircraft's previous flight of the day."""
+    return delays.aircraft_rotations(_t(spark, base_dir).flights(F.col("TAIL_NUMBER").isNotNull() & (F.col("CANCELLED") == 0)))
 
 
 def delay_flags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,9 +204,8 @@ def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _both_delays(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _t(spark, base_dir).flights().where(
-        F.col("DEPARTURE_DELAY").isNotNull() & F.col("ARRIVAL_DELAY").isNotNull()
-    )
+    known = F.col("DEPARTURE_DELAY").isNotNull() & F.col("ARRIVAL_DELAY").isNotNull()
+    return _t(spark, base_dir).flights(known).where(known)
 
 
 def auc_roc(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -117,6 +117,22 @@ DELAYED_DEPARTURES_SQL = """
 select FLIGHT_ID, DEPARTURE_DELAY, ARRIVAL_DELAY, coalesce(ARRIVAL_DELAY > 0, false) as ARRIVAL_ALSO_DELAYED
 from flights where DEPARTURE_DELAY > 0"""
 
+# Late arrivals and their minutes by cause.
+DELAY_CAUSE_BREAKDOWN_SQL = """
+select YEAR, MONTH, AIRLINE, count(*) as FLIGHTS,
+       coalesce(sum(AIR_SYSTEM_DELAY), 0) as AIR_SYSTEM_DELAY, coalesce(sum(SECURITY_DELAY), 0) as SECURITY_DELAY,
+       coalesce(sum(AIRLINE_DELAY), 0) as AIRLINE_DELAY, coalesce(sum(LATE_AIRCRAFT_DELAY), 0) as LATE_AIRCRAFT_DELAY,
+       coalesce(sum(WEATHER_DELAY), 0) as WEATHER_DELAY
+from flights where ARRIVAL_DELAY >= 15 group by all"""
+
+# Each flown flight and the same aircraft's flight before it that day.
+AIRCRAFT_ROTATION_DELAYS_SQL = """
+with f as (
+  select distinct on (FLIGHT_ID) * from flights where TAIL_NUMBER is not null and CANCELLED = 0)
+select FLIGHT_ID, TAIL_NUMBER, row_number() over d as LEG, lag(FLIGHT_ID) over d as PREVIOUS_FLIGHT_ID,
+       lag(ARRIVAL_DELAY) over d as PREVIOUS_ARRIVAL_DELAY, DEPARTURE_DELAY
+from f window d as (partition by TAIL_NUMBER, YEAR, MONTH, DAY order by SCHEDULED_DEPARTURE nulls first, FLIGHT_ID)"""
+
 DELAY_FLAGS_SQL = """
 select FLIGHT_ID,
        case when DEPARTURE_DELAY > 0 then 'SIM' else 'NÃO' end as LIKELY_DEPARTURE_DELAY,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.expressions import pearson
-from flightlens.operators import encoding, enrich, evaluate, models as mdl, sampling, scoring
+from flightlens.operators import encoding, enrich, evaluate, models as mdl, profile, sampling, scoring
 from flightlens.operators.clean import RobustCleanerModel
 from flightlens.operators.features import feature_pipeline, stage_of
 from flightlens.plans import training, workspace
@@ -65,7 +65,7 @@ def string_index(spark: SparkSession, base_dir: str) -> DataFrame:
     cleaned = stage_of(model, RobustCleanerModel).transform(_enriched(spark, base_dir))
     counts = encoding.label_counts(cleaned, lay.categorical)
     vocab = encoding.vocabulary(spark, lay)
-    return counts.join(F.broadcast(vocab), ["column", "label"], "left").select(
+    return counts.join(vocab, ["column", "label"], "left").select(
         "column", "label", "rows", "label_index"
     )
 
@@ -142,6 +142,22 @@ def corr_predicted_delays(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def corr_actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely the predicted delays follow the actual ones on the test flights, for each target."""
+    both = _all_flights(spark, base_dir).agg(
+        *[pearson(f"{t}_DELAY", f"PREDICTED_{t}_DELAY").alias(t) for t in ("DEPARTURE", "ARRIVAL")]
+    )
+    return both.unpivot([], ["DEPARTURE", "ARRIVAL"], "TARGET", "CORR")
+
+
+def prediction_diff_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary statistics of the actual and the predicted arrival-minus-departure difference, side by side."""
+    rows = train_and_evaluate(spark, base_dir)
+    actual, predicted = "DEPARTURE_VS_ARRIVAL_DIFF", "PREDICTED_DEPARTURE_VS_ARRIVAL_DIFF"
+    one, two = (profile.summary_column(rows, c).withColumnRenamed("value", c) for c in (actual, predicted))
+    return one.join(two, "statistic").select("statistic", actual, predicted)
+
+
 def leak_free_training(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four test metrics of models without post-flight features, pipeline fitted on train rows."""
     return training.ensure(spark, base_dir, training.LEAK_FREE).metrics()

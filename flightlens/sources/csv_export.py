@@ -8,8 +8,9 @@ map-only pass that never leaves the JVM and never infers a type:
 * the header line (the 31 column names joined by commas) and empty lines are
   skipped;
 * a data line is valid when it has exactly 31 comma-separated fields and
-  every numeric field is empty or a decimal number literal; a field wrapped
-  in double quotes counts without them;
+  every numeric field is empty or a decimal number literal that its column
+  can hold exactly (a whole number in range for integer columns); a field
+  wrapped in double quotes counts without them;
 * valid lines become typed rows (empty field = null; text kept exactly as
   written, codes stay strings even when all digits); invalid lines keep their
   text and a reason.
@@ -43,13 +44,11 @@ def _typed(text: Column, data_type) -> Column:
     value = F.when(text != F.lit(""), text)
     if isinstance(data_type, StringType):
         return value
-    as_double = value.try_cast("double")
     if isinstance(data_type, DoubleType):
-        return as_double
-    if isinstance(data_type, IntegerType):
-        return as_double.try_cast("int")
-    if isinstance(data_type, LongType):
-        return as_double.try_cast("bigint")
+        return value.try_cast("double")
+    if isinstance(data_type, (IntegerType, LongType)):
+        exact = value.try_cast("decimal(38,10)")
+        return F.when(exact == F.floor(exact), exact).try_cast(data_type)
     raise TypeError(data_type)
 
 
@@ -58,7 +57,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # Staged projections: the text and its unquoted fields are computed once
     # per line and referenced by position below.
     staged = lines.select(
-        "LINE_NO", "FILE_NAME", "LINE", F.regexp_replace(F.col("LINE"), "\r$", "").alias("_text")
+        "LINE_NO", "FILE_NAME", "LINE", F.regexp_replace(F.col("LINE"), r"\r\z", "").alias("_text")
     ).select(
         "*",
         F.transform(F.split(F.col("_text"), ",", -1), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1")).alias("_fields"),
@@ -72,11 +71,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             for i, name in numeric
         ]
     )
+    unfit = F.coalesce(
+        *[
+            F.when((_field(fields, i) != F.lit("")) & _typed(_field(fields, i), EXPORT_SCHEMA[name].dataType).isNull(), F.lit(name))
+            for i, name in numeric
+        ]
+    )
     reason = (
         F.when(text == F.lit(HEADER), F.lit("header"))
         .when(text == F.lit(""), F.lit("empty line"))
         .when(F.size(fields) != n, F.concat(F.lit("expected 31 fields, found "), F.size(fields).cast("string")))
         .when(bad_number.isNotNull(), F.concat(F.lit("not a number in "), bad_number))
+        .when(unfit.isNotNull(), F.concat(F.lit("not a whole number in range in "), unfit))
     )
     outcome = (
         F.when(text.isin(HEADER, ""), F.lit(SKIPPED))

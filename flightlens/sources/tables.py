@@ -8,7 +8,7 @@ cannot poison a percentile or a scaler mean downstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
@@ -45,23 +45,43 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     )
 
 
+#: Quotes inside a field are doubled, blanks around a text belong to it, and an empty field is null.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read comma-separated files whose header names the columns, in any order; others are ignored."""
+    header = spark.read.options(**CSV_OPTIONS).csv(path).schema
+    missing = [name for name in schema.fieldNames() if name not in header.fieldNames()]
+    if missing:
+        raise SchemaMismatch(f"{path}: column {missing[0]} is missing")
+    found = StructType([schema[f.name] if f.name in schema.fieldNames() else f for f in header.fields])
+    return spark.read.schema(found).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+
+
 def read_table(
-    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", where: Column | None = None
 ) -> DataFrame:
     """Read ``path`` with ``schema``; columns come out in schema order.
 
     Parquet: the footer schema is validated first (a metadata read, no data
     scan), then the files are read with the explicit schema so only the
     schema's columns reach the plan and pruning still applies.
-    CSV: header line expected, fields typed by ``schema``, never inferred.
+    CSV: columns are found by their header names and typed by ``schema``,
+    never inferred.
+
+    ``where`` filters the stored values, so that the scan itself can skip
+    rows. NaN is not yet null there and exceeds every number; a caller whose
+    rule it would pass filters again.
     """
     if fmt == "parquet":
         _check_schema(spark.read.parquet(path).schema, schema, path)
         df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
-        df = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+        df = _read_csv(spark, path, schema)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
+    df = df if where is None else df.where(where)
     return nan_to_null(df.select(*schema.fieldNames()))
 
 
@@ -76,11 +96,11 @@ class FlightTables:
     def path(self, name: str) -> str:
         return f"{self.base_dir}/{name}.{self.fmt}"
 
-    def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), TABLE_SCHEMAS[name], self.fmt)
+    def read(self, name: str, where: Column | None = None) -> DataFrame:
+        return read_table(self.spark, self.path(name), TABLE_SCHEMAS[name], self.fmt, where)
 
-    def flights(self) -> DataFrame:
-        return self.read("flights")
+    def flights(self, where: Column | None = None) -> DataFrame:
+        return self.read("flights", where)
 
     def airlines(self) -> DataFrame:
         return self.read("airlines")

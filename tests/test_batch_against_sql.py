@@ -50,6 +50,8 @@ PAIRS = {
     "engineer_features": sql.ENGINEER_FEATURES_SQL,
     "binary_targets": sql.BINARY_TARGETS_SQL,
     "distance_bucket": sql.DISTANCE_BUCKET_SQL,
+    "delay_cause_breakdown": sql.DELAY_CAUSE_BREAKDOWN_SQL,
+    "aircraft_rotation_delays": sql.AIRCRAFT_ROTATION_DELAYS_SQL,
     "prediction_fanout_size": sql.PREDICTION_FANOUT_SIZE_SQL,
 }
 

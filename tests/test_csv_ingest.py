@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import re
 
+import pytest
+
 from flightlens.plans import batch
 from flightlens.sources import csv_export
 from flightlens.sources.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA
+from flightlens.sources.tables import CSV_OPTIONS, FlightTables, SchemaMismatch
 
 GOOD = "2025,1,2,4,AA,12,N1,ABC,10397,905,910,5,12,922,120,118,100,700,1102,6,1105,1108,3,0,0,,,,,,"
 
@@ -50,6 +53,32 @@ def test_odd_lines(spark):
     assert all(rows[k]["YEAR"] is None for k in (8, 9, 10))
 
 
+def test_whole_numbers_stay_exact(spark):
+    # Made-up numbers at and beyond the edges of their columns.
+    texts = [
+        GOOD.replace(",AA,12,", ",AA,9007199254740993,"),
+        GOOD.replace(",905,", ",99999999999,"),
+        GOOD.replace(",905,", ",905.7,"),
+        GOOD + "\r\r",
+    ]
+    rows = {r["LINE_NO"]: r for r in csv_export.parse_lines(_lines(spark, texts)).collect()}
+    assert rows[1]["outcome"] == "valid" and rows[1]["FLIGHT_NUMBER"] == 9007199254740993
+    assert [rows[k]["outcome"] for k in (2, 3, 4)] == ["quarantined"] * 3
+    assert "SCHEDULED_DEPARTURE" in rows[2]["reason"] and "SCHEDULED_DEPARTURE" in rows[3]["reason"]
+
+
+def test_csv_tables_are_read_by_header(spark, tmp_path):
+    # Made-up carriers with blanks, commas, quotes and a missing name.
+    rows = [("AA", 'The "Best", Air'), ("B ", " Blank "), ("CC", None)]
+    made = spark.createDataFrame([(name, 1, code) for code, name in rows], "AIRLINE string, EXTRA int, IATA_CODE string")
+    made.write.options(**CSV_OPTIONS).csv(f"file://{tmp_path}/airlines.csv")
+    read = FlightTables(spark, f"file://{tmp_path}", "csv").airlines()
+    assert read.columns == ["IATA_CODE", "AIRLINE"] and sorted(map(tuple, read.collect())) == sorted(rows)
+    made.drop("AIRLINE").write.options(**CSV_OPTIONS).csv(f"file://{tmp_path}/other/airlines.csv")
+    with pytest.raises(SchemaMismatch, match="AIRLINE"):
+        FlightTables(spark, f"file://{tmp_path}/other", "csv").airlines()
+
+
 def _brute_force(line: str):
     """Independent per-line rules, in plain Python."""
     text = line[:-1] if line.endswith("\r") else line
