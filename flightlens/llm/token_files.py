@@ -18,6 +18,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,18 @@ from flightlens.plans.workspace import job_folder
 REMEMBERED = 500_000
 #: A space next to other white space on both sides does not begin a token, so such texts are encoded whole.
 _UNSURE = re.compile("[\\s᠎] (?:[\\s᠎]|$)")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_MARKS = r"!-/:-@\[-`{-~"
+#: A word with punctuation after it, perhaps a second one on a new line: a byte-level tokenizer handles each group for itself.
+_PLAIN_PIECE = re.compile(rf"( [{_LETTERS}]+)([{_MARKS}]*)(?:(\n)([{_LETTERS}]+)([{_MARKS}]*))?")
 
 
+@cache
 def encoder(path: str, end_id: int) -> tuple[Callable[[list[str]], list[bytes]], np.dtype]:
     """A function from texts to their ids as bytes, with the end id added, and the ids' type.
 
+    A Python worker keeps it, and the pieces it knows, for its next tasks.
+
     Byte-level tokenizers never join across a space that follows a letter or precedes one, so texts are cut there and
     each distinct piece is encoded once. Texts that hold an added token, or unusual runs of spaces, are encoded whole;
     so are all texts of a tokenizer of another kind.
@@ -48,27 +56,39 @@ def encoder(path: str, end_id: int) -> tuple[Callable[[list[str]], list[bytes]],
     tokenizer = Tokenizer.from_file(path)
     kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else "<u4")
     added = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
-    by_piece = isinstance(tokenizer.pre_tokenizer, ByteLevel) and tokenizer.normalizer is None and not tokenizer.pre_tokenizer.add_prefix_space
+    by_piece = isinstance(tokenizer.pre_tokenizer, ByteLevel) and tokenizer.normalizer is None
+    by_piece = by_piece and tokenizer.pre_tokenizer.use_regex and not tokenizer.pre_tokenizer.add_prefix_space
     end = np.array([end_id], kind).tobytes()
-    known: dict[str, bytes] = {}
+    split = tokenizer.model.tokenize
+    alphabet = {c: "".join(t for t, _ in ByteLevel(add_prefix_space=False).pre_tokenize_str(chr(c))) for c in range(256)}
+    written = [i.to_bytes(kind.itemsize, "little") for i in range(tokenizer.get_vocab_size())]
+
+    def whole(text: str) -> bytes:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, kind).tobytes()
+
+    class Pieces(dict):
+        """The ids of pieces that follow a space, worked out when first asked for."""
+
+        def __missing__(self, piece: str) -> bytes:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            if plain := _PLAIN_PIECE.fullmatch(f" {piece}"):
+                ids = b"".join([written[t.id] for part in plain.groups() if part for t in split(part.translate(alphabet))])
+            else:
+                ids = whole(f" {piece}")
+            self[piece] = ids
+            return ids
 
-    def whole(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    ids_of = Pieces().__getitem__
 
     def encode(texts: list[str]) -> list[bytes]:
         out: list[bytes] = []
         for text in texts:
             if not by_piece or _UNSURE.search(text) or added.search(text):
-                out.append(whole([text])[0] + end)
-                continue
-            first, *rest = text.split(" ")
-            new = list({p for p in rest if p not in known})
-            if new:
-                if len(known) + len(new) > REMEMBERED:
-                    known.clear()
-                    new = list(set(rest))
-                known.update(zip(new, whole([f" {p}" for p in new])))
-            out.append(b"".join([*whole([first]), *map(known.__getitem__, rest), end]))
+                out.append(whole(text) + end)
+            else:
+                first, *rest = text.split(" ")
+                out.append(b"".join([whole(first), *map(ids_of, rest), end]))
         return out
 
     return encode, kind
