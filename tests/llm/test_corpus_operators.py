@@ -17,6 +17,9 @@ from flightlens.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, words int, key string"
 
+#: Made-up pieces with accents, marks, digits, contractions, line ends and control characters.
+WORDS = "it's don't 'quoted' x' Été. garçon,\nÜber näher!?\nEnd ß× ªb 12ab a1 b.\n\nc d\n e\x1cf g\x85h i\xa0j ñandú... 漢字 end.\n"
+
 
 def _sentence(rng, n):
     return " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 7))) for _ in range(n))
@@ -163,7 +166,7 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path):
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
     if not os.path.exists(path):
         pytest.skip("TOKENIZER_DIR names no tokenizer")
-    spaces = spark.createDataFrame([(99, "a  b \n c   d\n\n e <|endoftext|> x "), (98, " lead")], "doc_id long, text string")
+    spaces = spark.createDataFrame([(99, "a  b \n c   d\n\n e <|endoftext|> x "), (98, " lead"), (97, WORDS)], "doc_id long, text string")
     made = docs.select("doc_id", "text").union(spaces)
     files = token_files.write_token_files(made, path, f"file://{tmp_path}/t", length=64, batch_rows=4)
     got = token_files.read_token_files(spark, files).collect()
