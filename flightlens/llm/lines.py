@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.ml.feature import BucketedRandomProjectionLSH, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.components import connected_components
 from flightlens.llm.rows import saved
 
-#: Bits of a line's SimHash, in blocks of 13 (the last one has 12).
-BITS, BLOCK = 64, 13
+#: Neighbouring words of a line by which it meets others.
+MEETINGS = 12
 
 
 def normal_line(line: Column) -> Column:
@@ -21,15 +17,17 @@ def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]", "0"), r"[^\p{L}\p{M}0]+", " "))
 
 
-def _with_bits(lines: DataFrame) -> DataFrame:
-    """Add ``bits``, the SimHash of ``line``: on which side of 64 random planes its word counts lie."""
-    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=4096).transform(lines.withColumn("words", F.split("line", " ")))
-    example = lines.sparkSession.range(1).select(F.split(F.lit("a"), " ").alias("words"))
-    example = HashingTF(inputCol="words", outputCol="counts", numFeatures=4096).transform(example)
-    planes = BucketedRandomProjectionLSH(inputCol="counts", outputCol="sides", numHashTables=BITS, bucketLength=1e9, seed=11).fit(example)
-    bits = F.transform("sides", lambda side: F.when(vector_to_array(side)[0] < 0, F.lit(0)).otherwise(F.lit(1)))
-    number = F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: F.shiftleft(a, 1).bitwiseOR(b.cast("long")))
-    return planes.transform(counted).withColumn("bits", number).drop("words", "counts", "sides")
+def _meetings(line: Column) -> Column:
+    """Numbers for the longest pairs of neighbouring words of a line, ``MEETINGS`` at most.
+
+    Long pairs are rare, so few other lines have them; and as all lines choose by the same order, lines that differ in
+    some words still choose pairs in common.
+    """
+    words = F.split(line, " ")
+    before, after = F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1)
+    brevity = lambda a, b: F.lit(63) - F.least(F.length(a) + F.length(b), F.lit(63))
+    number = lambda a, b: F.shiftleft(brevity(a, b).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 8))
+    return F.slice(F.sort_array(F.array_distinct(F.zip_with(before, after, number))), 1, MEETINGS)
 
 
 def _alike(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -38,38 +36,38 @@ def _alike(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
     texts = saved(lines.join(wanted, "key", "left_semi").select("key", "line"))
     one, two = texts.select(F.col("key").alias("a"), F.col("line").alias("x")), texts.select(F.col("key").alias("b"), F.col("line").alias("y"))
-    limit = F.floor((1 - similarity) * F.greatest(F.length("x"), F.length("y"))).cast("int")
-    alike = (F.abs(F.length("x") - F.length("y")) <= limit) & (F.levenshtein("x", "y") <= limit)
-    return saved(pairs.join(one, "a").join(two, "b").where(alike).select("a", "b"))
+    both = pairs.join(one, "a").join(two, "b")
+    limit = F.floor(F.lit(round(1 - similarity, 9)) * F.greatest(F.length("x"), F.length("y"))).cast("int")
+    return saved(both.where(F.levenshtein("x", "y") <= limit).select("a", "b"))
 
 
-def line_groups(lines: DataFrame, distance: int = 3, similarity: float = 0.8) -> DataFrame:
-    """``node`` and ``component`` for lines (``key``, ``line``) linked to others: at most ``distance`` bits apart, and
-    alike in letters.
+def line_groups(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``node`` and ``component`` for lines (``key``, ``line``) linked to others that are alike in letters.
 
-    Of five blocks of bits, three changed bits leave two as they were: lines meet on each pair of blocks. At first
-    every line is compared with one line of each block only. What is not grouped by then is compared in pairs, so
-    the versions of a common line are not all held against each other, yet no link between groups is missed.
+    Lines meet on their longest pairs of neighbouring words. At first every line is compared with one line of each
+    meeting only. Meetings whose lines are all in one group by then are done; in the others, lines of different groups
+    are compared in pairs. So the versions of a common line are not all held against each other, yet no link between
+    groups is missed.
     """
-    marked = saved(_with_bits(lines).select("key", "bits"))
-    blocks = [F.shiftrightunsigned("bits", BLOCK * i).bitwiseAND(F.lit((1 << BLOCK) - 1)) for i in range(-(-BITS // BLOCK))]
-    pairs = [F.xxhash64(F.lit(i), F.lit(j), blocks[i], blocks[j]) for i, j in combinations(range(len(blocks)), len(blocks) - distance)]
-    met = marked.select("key", "bits", F.explode(F.array(*pairs)).alias("block"))
-    close = F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= distance
-
-    least = met.groupBy("block").agg(F.min(F.struct("key", "bits")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    least = least.select("block", F.col("first.key").alias("a"), F.col("first.bits").alias("other"))
-    stars = _alike(met.join(least, "block").where((F.col("key") != F.col("a")) & close).select("a", F.col("key").alias("b")), lines, similarity)
-    groups = saved(connected_components(stars))
-
-    grouped = marked.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    met = saved(grouped).select("key", "bits", "component", F.explode(F.array(*pairs)).alias("block"))
-    other = met.select(F.col("key").alias("b"), F.col("bits").alias("other"), F.col("component").alias("apart"), "block")
-    rest = met.join(other, "block").where((F.col("key") < F.col("b")) & (F.col("component") != F.col("apart")) & close)
+    met = saved(lines.select("key", F.length("line").alias("size"), F.explode(_meetings(F.col("line"))).alias("meeting")))
+    near = F.least("size", "other") >= F.lit(similarity) * F.greatest("size", "other") - 1e-6
+
+    least = met.groupBy("meeting").agg(F.min(F.struct("key", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    least = saved(least.select("meeting", F.col("first.key").alias("a"), F.col("first.size").alias("other")))
+    met = saved(met.join(least, "meeting"))
+    stars = _alike(met.where((F.col("key") != F.col("a")) & near).select("a", F.col("key").alias("b")), lines, similarity)
+    groups = connected_components(stars)
+
+    met = met.select("key", "size", "meeting").join(groups.withColumnRenamed("node", "key"), "key", "left")
+    met = saved(met.withColumn("component", F.coalesce("component", "key")))
+    open_ = met.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    met = saved(met.join(open_.select("meeting"), "meeting"))
+    other = met.select(F.col("key").alias("b"), F.col("size").alias("other"), F.col("component").alias("apart"), "meeting")
+    rest = met.join(other, "meeting").where((F.col("key") < F.col("b")) & (F.col("component") != F.col("apart")) & near)
     return connected_components(stars.union(_alike(rest.select(F.col("key").alias("a"), "b"), lines, similarity)))
 
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = 5, distance: int = 3, similarity: float = 0.8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep one occurrence of each line in the corpus, lines with small changes included.
 
     Lines are compared without case, digits' values and punctuation; those of fewer than ``least_words`` words always
@@ -83,7 +81,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 5, distance: int = 3
     at = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "version", "place")
     narrow = saved(placed.select(F.xxhash64("line").alias("key"), at.alias("at")))
     lines = placed.select(F.xxhash64("line").alias("key"), "line").groupBy("key").agg(F.first("line").alias("line"))
-    groups = line_groups(lines, distance, similarity).select(F.col("node").alias("key"), "component")
+    groups = line_groups(lines, similarity).select(F.col("node").alias("key"), "component")
     first = narrow.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")).join(groups, "key", "left")
     first = saved(first.withColumn("component", F.coalesce("component", "key")))
     kept = first.groupBy(F.struct("component").alias("k")).agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")

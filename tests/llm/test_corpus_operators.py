@@ -124,6 +124,37 @@ def test_lines_with_small_changes_leave_one(spark, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_with_changed_words_match_brute_force(spark):
+    # Made-up lines; each has versions with one or more words replaced, some beyond the allowed difference.
+    rng = random.Random(4)
+    made = []
+    for n in (5, 7, 10, 14, 20, 30) * 3:
+        line = _sentence(rng, n).split()
+        made.append(" ".join(line))
+        for changed in (1, max(1, n // 8), n // 5, n // 3):
+            version = list(line)
+            for i in rng.sample(range(n), changed):
+                version[i] = _sentence(rng, 1)
+            made.append(" ".join(version))
+    group = list(range(len(made)))
+    for i, a in enumerate(made):
+        for j, b in enumerate(made[:i]):
+            if group[i] != group[j] and 5 * _edits(a, b) <= max(len(a), len(b)):
+                group = [group[j] if g == group[i] else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    kept = {r["doc_id"] for r in lines.drop_repeated_lines(docs).where(F.size("dropped") == 0).collect()}
+    assert kept == {group.index(g) for g in group}
+
+
 def test_mixture_meets_its_targets(docs, empty):
     mixed = mixing.mix_sources(docs, block_words=8).collect()
     assert sorted(map(str, mixed)) == sorted(map(str, mixing.mix_sources(docs, block_words=8).collect()))
