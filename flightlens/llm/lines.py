@@ -18,16 +18,18 @@ def normal_line(line: Column) -> Column:
 
 
 def _meetings(line: Column) -> Column:
-    """Numbers for the longest pairs of neighbouring words of a line, ``MEETINGS`` at most.
+    """Numbers for the longest pairs of neighbouring words of a line, ``MEETINGS`` at most, and for pairs with a word between.
 
     Long pairs are rare, so few other lines have them; and as all lines choose by the same order, lines that differ in
-    some words still choose pairs in common.
+    some words still choose pairs in common. In a line of few words small changes can touch every second one, which leaves
+    no neighbours as they were; so lines of up to ``MEETINGS`` words also meet on words with one other between them.
     """
     words = F.split(line, " ")
-    before, after = F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1)
+    pairs = lambda gap: F.zip_with(F.slice(words, F.lit(1), F.size(words) - gap), F.slice(words, F.lit(1 + gap), F.size(words) - gap), number)
     brevity = lambda a, b: F.lit(63) - F.least(F.length(a) + F.length(b), F.lit(63))
     number = lambda a, b: F.shiftleft(brevity(a, b).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 8))
-    return F.slice(F.sort_array(F.array_distinct(F.zip_with(before, after, number))), 1, MEETINGS)
+    longest = F.slice(F.sort_array(F.array_distinct(pairs(1))), 1, MEETINGS)
+    return F.when(F.size(words).between(3, MEETINGS), F.array_union(longest, pairs(2))).otherwise(longest)
 
 
 def _alike(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
