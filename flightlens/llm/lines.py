@@ -72,17 +72,18 @@ def line_groups(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep one occurrence of each line in the corpus, lines with small changes included.
 
-    Lines are compared without case, digits' values and punctuation; those of fewer than ``least_words`` words always
-    stay. Lines alike are linked, and of all that links reach the first one stays, by document id (null last) and
-    place. Returns ``doc_id``, ``n_lines`` and ``dropped`` (the numbers of the lines to drop, from 0) per document; a
+    Lines are compared without case, digits' values and punctuation; those of fewer than ``least_words`` words must then
+    be equal, as one changed letter can make another word of them. Lines without a letter always stay. Lines alike are
+    linked, and of all that links reach the first one stays, by document id (null last) and place. Returns ``doc_id``, ``n_lines`` and ``dropped`` (the numbers of the lines to drop, from 0) per document; a
     null or empty text has one empty line. ``without_lines`` applies it.
     """
     split = docs.select("doc_id", F.xxhash64("text").alias("version"), F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
     placed = split.select("doc_id", "version", F.posexplode("lines").alias("place", "line")).withColumn("line", normal_line(F.col("line")))
-    placed = placed.where(F.size(F.split("line", " ")) >= least_words)
+    placed = placed.where(F.col("line").rlike(r"\p{L}"))
     at = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "version", "place")
     narrow = saved(placed.select(F.xxhash64("line").alias("key"), at.alias("at")))
-    lines = placed.select(F.xxhash64("line").alias("key"), "line").groupBy("key").agg(F.first("line").alias("line"))
+    long = placed.where(F.size(F.split("line", " ")) >= least_words)
+    lines = long.select(F.xxhash64("line").alias("key"), "line").groupBy("key").agg(F.first("line").alias("line"))
     groups = line_groups(lines, similarity).select(F.col("node").alias("key"), "component")
     first = narrow.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")).join(groups, "key", "left")
     first = saved(first.withColumn("component", F.coalesce("component", "key")))

@@ -155,6 +155,13 @@ def test_lines_with_changed_words_match_brute_force(spark):
     assert kept == {group.index(g) for g in group}
 
 
+def test_short_lines_leave_one_of_each(spark):
+    # Made-up menu lines, numbers and rules.
+    rows = [(1, "Read more\n---\n12"), (2, "read more...\nRead mere\n---\n12"), (3, "Home\nREAD MORE\nhome")]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["dropped"] for r in found.collect()} == {1: [], 2: [0], 3: [1, 2]}
+
+
 def test_lines_with_every_second_word_changed_leave_one(spark):
     # Made-up lines; one letter of each second word differs.
     rows = [(1, "market garden window station bridge"), (2, "market gardon window stetion bridge"), (3, "harbor gardon castle stetion forest")]
