@@ -26,10 +26,8 @@ class ModelSize:
     state: int = 24
     unroll: int = 16  #: steps through which errors are sent back
     streams: int = 256  #: texts read side by side
-    #: Training documents per one that the weights are fitted on; the counts take in every document.
-    thinning: int = 16
-    parts: int = 6  #: networks trained side by side on their own documents in each round, then averaged
-    rounds: int = 3
+    part_words: int = 600_000  #: words for each of the networks that train side by side in a round and are then averaged
+    rounds: int = 3  #: each takes its own share of the training documents
     rate: float = 0.01
 
 
@@ -280,9 +278,18 @@ def _word_counts(texts: DataFrame, groups: int) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, kind int, n long").groupBy("word").agg(F.first("kind").alias("kind"), F.sum("n").alias("n"))
 
 
+def _added(one: tuple | None, other: tuple | None) -> tuple | None:
+    """Sums of two parts' weights and words; None stands for no part."""
+    return one or other if one is None or other is None else (one[0] + other[0], one[1] + other[1])
+
+
 def _fit(texts: DataFrame, network: Network) -> Network:
-    """Train copies of the network on their own documents and average them, ``rounds`` times over."""
+    """Train copies of the network on their own documents and average them, ``rounds`` times over.
+
+    Every text is in one round, by its ``turn``. The number of copies grows with the words of the corpus.
+    """
     size = network.size
+    parts = max(1, -(-network.vocabulary.total // (size.part_words * size.rounds)))
     for turn in range(size.rounds):
         shared = texts.sparkSession.sparkContext.broadcast(network)
 
@@ -298,10 +305,11 @@ def _fit(texts: DataFrame, network: Network) -> Network:
                 flat = np.concatenate([v.ravel() for v in own.weights.values()]).astype(np.float32)
                 yield pa.record_batch({"weights": pa.array([flat.tobytes()], pa.binary()), "seen": pa.array([seen], pa.int64())})
 
-        part = texts.where(F.col("turn") == turn).select("text").repartition(size.parts).mapInArrow(learn, "weights binary, seen long").collect()
-        if part:
-            total = sum(r["seen"] for r in part)
-            flat = sum(np.frombuffer(r["weights"], np.float32) * np.float32(r["seen"] / total) for r in part)
+        trained = texts.where(F.col("turn") == turn).select("text").repartition(parts).mapInArrow(learn, "weights binary, seen long")
+        weighed = trained.rdd.map(lambda r: (np.frombuffer(r["weights"], np.float32).astype(float) * r["seen"], r["seen"]))
+        summed = weighed.treeAggregate(None, _added, _added)
+        if summed:
+            flat = (summed[0] / summed[1]).astype(np.float32)
             ends = np.cumsum([v.size for v in network.weights.values()])[:-1]
             network.weights = {k: p.reshape(v.shape).copy() for (k, v), p in zip(network.weights.items(), np.split(flat, ends))}
     return network
@@ -333,8 +341,8 @@ def score_documents(docs: DataFrame, held_out: Column, size: ModelSize = ModelSi
     for r in top:
         mass[r["kind"]] -= r["n"] + 0.1
     mass = np.maximum(mass, kinds)
-    chosen = docs.where(~F.col("held_out")).withColumn("key", F.xxhash64("text")).withColumn("turn", F.pmod(F.col("key"), F.lit(size.thinning * size.rounds)))
-    network = _fit(saved(chosen.where(F.col("turn") < size.rounds)), Network(Vocabulary(names, n, mass, total, distinct, size), size))
+    learnt = docs.where(~F.col("held_out")).withColumn("turn", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size.rounds)))
+    network = _fit(learnt, Network(Vocabulary(names, n, mass, total, distinct, size), size))
     shared = docs.sparkSession.sparkContext.broadcast(network)
     base = np.log10(total + 0.1 * (distinct + 1))
 

@@ -223,6 +223,13 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path):
     assert token_files.read_token_files(spark, token_files.write_token_files(empty, path, f"file://{tmp_path}/e")).count() == 0
 
 
+def test_language_model_learns_a_text_that_all_documents_share(spark):
+    # A made-up text; the order of its words is all there is to learn.
+    docs = spark.range(1500).select(F.col("id").alias("doc_id"), F.lit(_sentence(random.Random(8), 60)).alias("text"))
+    for r in language_model.score_documents(docs, F.col("doc_id") % 10 == 0).where("held_out").limit(3).collect():
+        assert r["score"] / r["n_tokens"] > r["base_score"] / r["n_tokens"] + 0.3
+
+
 def test_language_model_base_matches_counts(docs, empty):
     got = language_model.score_documents(docs, F.col("doc_id") % 10 == 0).collect()
     rows = [((r["text"] or "").lower().split() + [None], r["doc_id"] is not None and r["doc_id"] % 10 == 0) for r in docs.collect()]
