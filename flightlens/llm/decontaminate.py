@@ -28,7 +28,12 @@ class LeakRules:
     least_common: float = 0.6  #: share of the item's words in the longest common subsequence
     least_answer: float = 0.5  #: the same for the item's last sentence, which holds its answer
     least_item_words: int = 6  #: shorter items are no evidence of a leak
-    dimensions: int = 256  #: of the latent space; items are handled in blocks of as many, so none is blurred
+    dimensions: int = 256  #: of the latent space; items are handled in blocks of about as many pieces, so none is blurred
+
+
+def _pieces(words: int, rules: LeakRules) -> int:
+    """Into how many pieces an item of so many words is cut."""
+    return max(1, -(-words // (2 * rules.step_words)))
 
 
 class _Block:
@@ -42,6 +47,9 @@ class _Block:
         last = split_words(pa.array([re.split(r"(?<=[.!?])\s+", t.strip())[-1] for _, t in items]), PLAIN)
         self.answers = np.diff(last.first).tolist()
         self.terms = np.unique(words.hash)
+        # A passage holds only a part of a long item, so it is held against pieces no longer than itself.
+        cuts = [np.linspace(0, len(w), _pieces(len(w), rules) + 1).astype(int).tolist() for w in self.words]
+        self.pieces = [(k, a, b) for k, cut in enumerate(cuts) for a, b in zip(cut, cut[1:])]
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which words are terms of the block, and their places in ``terms``."""
@@ -62,7 +70,7 @@ class _Block:
 
     def rotate(self, basis: np.ndarray) -> None:
         """Take the leading right singular vectors, given a basis that spans them."""
-        rows = np.array([self.vector(w) for w in self.words])
+        rows = np.array([self.vector(self.words[k][a:b]) for k, a, b in self.pieces])
         _, size, turn = np.linalg.svd(rows @ basis, full_matrices=False)
         self.space = (basis @ turn[size > 1e-9 * size[0]].T).astype(np.float32)
         self.space *= self.weight[:, None].astype(np.float32)  # a passage's latent place is then a sum over its terms
@@ -110,16 +118,20 @@ def _leaks(block: _Block, texts: pa.Array) -> Iterator[list[dict]]:
         joined[first[1:] - 1] = places[first[1:] - 1]  # the last step of a text has no next
         near = joined @ block.latent.T / np.maximum(np.linalg.norm(joined, axis=1), 1e-9)[:, None]
         found: dict[int, dict[int, dict]] = {}
-        for s, k in np.argwhere(near >= rules.least_similarity).tolist():
+        for s, piece in np.argwhere(near >= rules.least_similarity).tolist():
             text = int(np.searchsorted(first, s, "right")) - 1
-            begin = int(words.first[text]) + max(0, s - 1 - int(first[text])) * rules.step_words
-            end = min(begin + 4 * rules.step_words, int(words.first[text + 1]))  # an item may go on beside the passage
+            k, low, high = block.pieces[piece]
             item, tail = block.words[k], block.answers[k]
+            # An item may go on beside the passage: by a step, and by its other pieces, which rewording may lengthen.
+            before, after = low + low // 4, len(item) - high + (len(item) - high) // 4
+            start = max(0, (s - 1 - int(first[text])) * rules.step_words - before)
+            begin = int(words.first[text]) + start
+            end = min(begin + before + 4 * rules.step_words + after, int(words.first[text + 1]))
             shared, answered = _common(words.hash[begin:end], item, tail)
             best = found.setdefault(text, {})
             if shared >= rules.least_common * len(item) and answered >= rules.least_answer * tail and (k not in best or shared / len(item) > best[k]["common"]):
                 where = {"first_word": begin - int(words.first[text]), "n_words": end - begin}
-                best[k] = {"item_id": block.ids[k], "similarity": float(near[s, k]), "common": shared / len(item), **where}
+                best[k] = {"item_id": block.ids[k], "similarity": float(near[s, piece]), "common": shared / len(item), **where}
         yield from ([found[t][k] for k in sorted(found[t])] if t in found else [] for t in range(j - i))
 
 
@@ -151,12 +163,12 @@ def _frequencies(docs: DataFrame, blocks: list[_Block]) -> tuple[int, list[np.nd
 
 def _basis(spark: SparkSession, block: _Block, seed: int = 5) -> np.ndarray:
     """An orthonormal basis of the items' TF-IDF rows by a randomised sketch, summed over the items' terms by Spark."""
-    width = min(len(block.words), len(block.terms))
+    width = min(len(block.pieces), len(block.terms))
     rng = np.random.default_rng(seed)
     blur = rng.standard_normal((len(block.terms), width))
     rows = []
-    for words in block.words:
-        vector = block.vector(words)
+    for k, a, b in block.pieces:
+        vector = block.vector(block.words[k][a:b])
         rows.append((vector @ blur, np.flatnonzero(vector), vector[vector > 0]))
     sketch = spark.createDataFrame([(s.tolist(), t.tolist(), v.tolist()) for s, t, v in rows], "sketch array<double>, terms array<int>, weights array<double>")
     cells = sketch.select("sketch", F.explode(F.arrays_zip("terms", "weights")).alias("cell"))
@@ -171,19 +183,22 @@ def _basis(spark: SparkSession, block: _Block, seed: int = 5) -> np.ndarray:
 def leak_finder(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> Column:
     """Column expression over ``text``: the benchmark items each document holds, as ``LEAKS``.
 
-    Items (``item_id``, ``text``) come in blocks of ``rules.dimensions``, each of which fits on every executor. Per
+    Items (``item_id``, ``text``) come in blocks of ``rules.dimensions`` pieces, each of which fits on every executor. Per
     block, terms are weighed by their document frequency over all of ``docs``, a randomised singular value
     decomposition gives the latent space, and overlapping passages of each document near an item are compared with
     it word by word. A null text, or a benchmark without usable items, gives an empty list.
     """
     spark, parts, blocks = docs.sparkSession, [], []
     block: list[tuple[int, str]] = []
+    pieces = 0
     for row in benchmark.where("text is not null").select("item_id", "text").distinct().orderBy("item_id", "text").toLocalIterator():
-        if split_words(pa.array([row["text"]]), PLAIN).hash.size >= rules.least_item_words:
+        size = split_words(pa.array([row["text"]]), PLAIN).hash.size
+        if size >= rules.least_item_words:
             block.append((row["item_id"], row["text"]))
-        if len(block) == rules.dimensions:
+            pieces += _pieces(size, rules)
+        if pieces >= rules.dimensions:
             blocks.append(_Block(block, rules))
-            block = []
+            block, pieces = [], 0
     blocks += [_Block(block, rules)] if block else []
     if not blocks:
         return F.array().cast(LEAKS)

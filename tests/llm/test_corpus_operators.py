@@ -193,6 +193,18 @@ def test_leaks_are_found_when_reworded(spark, docs, texts, empty):
     assert decontaminate.find_leaks(empty, bench).count() == 0
 
 
+def test_long_items_are_found_wherever_they_begin(spark):
+    # Made-up items of 130 to 1500 words, each copied whole into a longer text, and one text that holds a third of one.
+    rng = random.Random(6)
+    items = [_sentence(rng, n) for n in (130, 250, 500, 1500)]
+    rows = [(10 * i + k, f"{_sentence(rng, before)} {item} {_sentence(rng, 300)}") for i, item in enumerate(items) for k, before in enumerate((1, 77, 400))]
+    rows.append((99, f"{_sentence(rng, 200)} {' '.join(items[2].split()[:170])} {_sentence(rng, 200)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(10 * i + k, i) for i in range(4) for k in range(3)]
+    assert all(r["common"] == 1 for r in found)
+
+
 def test_altered_insults_score_high():
     # Made-up sentences; the insults mark the toxic half.
     rng = random.Random(2)
