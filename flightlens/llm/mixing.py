@@ -48,7 +48,8 @@ def mix_sources(
     Each source's documents are shuffled by a hash and laid end to end, as often over as ``most`` allows, and cut
     into blocks of ``block_words``. Slot n of the schedule belongs to the source whose share of the cumulated targets
     holds the fractional part of n times the golden ratio; the k-th slot of a source takes its k-th block. So the mix
-    keeps to the weights in every stretch, not only overall.
+    keeps to the weights in every stretch, not only overall. Each source gives its target to the word: its last block is
+    cut there, and a block for which the schedule has no slot left, as in very small sources, joins another's slot.
 
     Returns ``doc_id``, ``source``, ``key`` (a hash of the text), ``copies`` (equal rows, which share alike), ``size``,
     ``source_size``, ``target``, ``taken`` (words of each copy, repeats counted) and ``first_slot``. Null sources are
@@ -69,14 +70,17 @@ def mix_sources(
     placed = placed.join(targets.select("name", "source_size", "target"), "name")
     passes = F.explode(F.sequence(F.lit(0), F.lit(int(-(-most // 1)) - 1)))
     stream = placed.withColumn("pass", passes).withColumn("begin", F.col("begin") + F.col("pass") * F.col("source_size"))
-    stream = stream.withColumn("end", F.least(F.col("begin") + F.col("length"), F.floor(most * F.col("source_size"))))
+    stream = stream.withColumn("end", F.least(F.col("begin") + F.col("length"), F.round("target").cast("long"), F.floor(most * F.col("source_size"))))
     first, last = F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words)
     pieces = stream.where(F.col("begin") < F.col("end")).withColumn("block", F.explode(F.sequence(first, last)))
     piece = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("begin", F.col("block") * block_words)
-    pieces = pieces.select("name", "block", "doc_id", "key", piece.alias("words"))
+    count = int(share * total) // block_words + 1 if total else 0
+    within = (F.col("block") + F.pmod("name", F.lit(1 << 20)) / (1 << 20)) * block_words / F.greatest("target", F.lit(float(block_words)))
+    shared = F.least(F.floor(within * count), F.lit(max(0, count - 1)))
+    pieces = pieces.select("name", "block", "doc_id", "key", piece.alias("words"), shared.alias("shared_slot"))
 
-    slots = schedule(targets, int(share * total) // block_words + 1 if total else 0)
-    mixed = pieces.join(slots, ["name", "block"]).groupBy("name", "doc_id", "key").agg(F.sum("words").alias("words"), F.min("slot").alias("first_slot"))
+    slots = schedule(targets, count)
+    mixed = pieces.join(slots, ["name", "block"], "left").withColumn("slot", F.coalesce("slot", "shared_slot")).groupBy("name", "doc_id", "key").agg(F.sum("words").alias("words"), F.min("slot").alias("first_slot"))
     every = units.withColumn("name", F.xxhash64(F.col("source").isNull(), "source")).join(targets.drop("source"), "name")
     same = [every[c].eqNullSafe(mixed[c]) for c in ("name", "doc_id", "key")]
     taken = F.floor(F.coalesce("words", F.lit(0)) / F.col("copies")).alias("taken")

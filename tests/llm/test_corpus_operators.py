@@ -183,6 +183,16 @@ def test_mixture_meets_its_targets(docs, empty):
     assert mixing.mixed_documents(docs).columns == docs.columns and mixing.mix_sources(empty).count() == 0
 
 
+def test_tiny_sources_keep_their_share_of_the_mixture(spark):
+    rows = [(i, "word " * 15, f"tiny{i}") for i in range(40)] + [(100 + i, "word " * 500, "large") for i in range(20)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken = Counter()
+    for r in mixed:
+        taken[r["source"]] += r["taken"]
+        assert r["taken"] == 0 or r["first_slot"] is not None
+    assert all(abs(taken[r["source"]] - r["target"]) <= 1 for r in mixed)
+
+
 def test_leaks_are_found_when_reworded(spark, docs, texts, empty):
     item = " ".join(texts[2].split()[10:50])
     reworded = " ".join("other" if i % 9 == 4 else w for i, w in enumerate(item.split()))
