@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import decontaminate, language_model, lines, mixing, quality, recompression, simhash, suffixes, token_files, toxicity
+from flightlens.llm import decontaminate, language_model, lines, mixing, pieces, quality, recompression, simhash, suffixes, token_files, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -40,6 +40,19 @@ def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, token_files.write_token_files(_table(spark, base_dir, "documents"), tokenizer))
 
 
+def sentence_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checksums of each document's SentencePiece ids and of the text decoded from them, and the bytes its pieces cover."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = _table(spark, base_dir, "documents").select("doc_id", pieces.encode("text", model).alias("e"))
+    return encoded.select(
+        "doc_id",
+        F.size("e.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("e.ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode("e.ids", model).cast("binary"), 256).alias("decoded_sha256"),
+        F.element_at("e.ends", -1).cast("long").alias("n_bytes"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The benchmark items found in each document, reworded ones included."""
     return decontaminate.find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
