@@ -12,15 +12,19 @@ end id.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-ENCODED = "struct<ids: array<int>, ends: array<int>>"
+from flightlens.llm.words import runs_of
+
+ENCODED = "ids array<int>, ends array<int>"
 _SPACE_MARK = np.frombuffer("▁".encode(), np.uint8)
 
 
@@ -142,12 +146,12 @@ class PieceModel:
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The text's ids, the end id last, and the byte of the text where each piece ends."""
         rewritten = self.characters.rewrite(text)
-        normal = rewritten.data.tobytes().decode()
-        ids = np.array([*self.splitter.encode(normal), self.end_id], np.int32)
+        normal = rewritten.data.tobytes()
+        ids = np.append(self.splitter.encode(normal, return_type="numpy"), np.int32(self.end_id))
         sizes = self.sizes[ids]
         sizes[-1] = 0
         if not sizes[:-1].all():  # unknown characters are as long as they are in this text
-            sizes[:-1] = [len(p.encode()) for p in self.splitter.encode(normal, out_type=str)]
+            sizes[:-1] = [len(p) for p in self.splitter.encode(normal, return_type=bytes)]
         return ids, rewritten.source[np.cumsum(sizes)].astype(np.int32)
 
 
@@ -156,19 +160,26 @@ def model_of(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode(text: str | Column, model: str) -> Column:
-    """``ids`` of a text, with the end id, and ``ends``: the byte of the original text where each piece ends.
+def encode_texts(docs: DataFrame, model: str, name: str = "pieces") -> DataFrame:
+    """Put the column ``name`` in place of ``text``: ``ids``, with the end id, and ``ends``, the byte of the original
+    text where each piece ends. All other columns stay, but one that is called ``name`` already.
 
     ``model`` is the path of a SentencePiece model file that every executor can read.
     """
+    others = docs.drop(name, "text")
+    schema = StructType([*others.schema.fields, StructField(name, StructType.fromDDL(ENCODED))])
 
-    def run(texts: pa.Array) -> pa.Array:
-        encoded = [model_of(model).encode(t or "") for t in texts.to_pylist()]
-        offsets = pa.array(np.concatenate(([0], np.cumsum([len(ids) for ids, _ in encoded]))), pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts))) for parts in zip(*encoded)]
-        return pa.StructArray.from_arrays(lists, ["ids", "ends"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, kept = batch.column(0).cast(pa.string()), batch.select(range(1, batch.num_columns))
+            for i, j in runs_of(texts):
+                ids, ends = zip(*[model_of(model).encode(t or "") for t in texts[i:j].to_pylist()])
+                offsets = pa.array(np.concatenate(([0], np.cumsum([len(n) for n in ids]))), pa.int32())
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(n))) for n in (ids, ends)]
+                encoded = pa.StructArray.from_arrays(lists, ["ids", "ends"])
+                yield pa.record_batch([*kept.slice(i, j - i).columns, encoded], names=[*kept.schema.names, name])
 
-    return F.arrow_udf(run, ENCODED)(text)
+    return docs.select("text", *others.columns).mapInArrow(run, schema)
 
 
 def decode(ids: str | Column, model: str) -> Column:
@@ -176,6 +187,6 @@ def decode(ids: str | Column, model: str) -> Column:
 
     def run(lists: pa.Array) -> pa.Array:
         decoder = model_of(model).decoder
-        return pa.array([decoder.decode(i) if i else "" for i in lists.to_pylist()], pa.string())
+        return pa.array((decoder.decode(i.values.to_numpy()) if i.is_valid else "" for i in lists), pa.string())
 
     return F.arrow_udf(run, "string")(ids)

@@ -43,13 +43,13 @@ def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Checksums of each document's SentencePiece ids and of the text decoded from them, and the bytes its pieces cover."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = _table(spark, base_dir, "documents").select("doc_id", pieces.encode("text", model).alias("e"))
+    encoded = pieces.encode_texts(_table(spark, base_dir, "documents").select("doc_id", "text"), model)
     return encoded.select(
         "doc_id",
-        F.size("e.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("e.ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode("e.ids", model).cast("binary"), 256).alias("decoded_sha256"),
-        F.element_at("e.ends", -1).cast("long").alias("n_bytes"),
+        F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode("pieces.ids", model).cast("binary"), 256).alias("decoded_sha256"),
+        F.element_at("pieces.ends", -1).cast("long").alias("n_bytes"),
     )
 
 

@@ -24,8 +24,10 @@ def model() -> str:
 def test_ids_places_and_decoded_texts_equal_the_library(spark, model):
     long = " ".join(f"word{i} ünd 漢" for i in range(80_000))  # over 1 MB
     texts = [*TEXTS, TEXTS[2], None, long]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = docs.select("doc_id", pieces.encode("text", model).alias("e")).select("doc_id", "e.*", pieces.decode("e.ids", model).alias("text"))
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], "doc_id long, text string, ids string, Pieces string")
+    encoded = pieces.encode_texts(docs, model)
+    assert encoded.columns == ["doc_id", "ids", "pieces"]
+    got = encoded.select("doc_id", "pieces.*", pieces.decode("pieces.ids", model).alias("text"))
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     rows = {r["doc_id"]: r for r in got.collect()}
     assert len(rows) == len(texts)
@@ -38,7 +40,7 @@ def test_ids_places_and_decoded_texts_equal_the_library(spark, model):
 
 def test_no_documents_give_no_rows(spark, model):
     docs = spark.createDataFrame([], "doc_id long, text string, ids int")
-    assert docs.select(pieces.decode(pieces.encode("text", model)["ids"], model)).count() == 0
+    assert pieces.encode_texts(docs, model).select(pieces.decode("pieces.ids", model)).count() == 0
 
 
 @pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
