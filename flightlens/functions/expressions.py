@@ -100,4 +100,5 @@ def pearson(x: str, y: str) -> Column:
     """Aggregate: Pearson correlation over rows with both values; null if either is constant there."""
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     spread = F.stddev_pop(F.when(both, F.col(x))) * F.stddev_pop(F.when(both, F.col(y)))
-    return F.try_divide(F.covar_pop(x, y), spread).cast("double")
+    ratio = F.try_divide(F.covar_pop(x, y), spread).cast("double")
+    return F.when(ratio.isNotNull(), F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0)))  # rounding may pass the bounds

@@ -52,6 +52,12 @@ class Layout:
     def width(self) -> int:
         return self.one_hot_width + len(self.numeric)
 
+    def slots(self, column: str) -> slice:
+        """All slots that a categorical or numeric column takes up."""
+        if column in self.vocab:
+            return slice(self.offset(column), self.offset(column) + self.size(column))
+        return slice(self.numeric_slot(column), self.numeric_slot(column) + 1)
+
     def slot_names(self) -> list[str]:
         names = [f"{c}={label}" for c in self.categorical for label in self.vocab[c]]
         return names + list(self.numeric)

@@ -2,8 +2,9 @@
 
 Sampling is a single map-side pass (no shuffle). A row's place in its file
 decides whether it is taken, so the same files and seed give the same rows
-however the files are split among tasks. The train/test split uses a hash of
-the row id instead (see ``plans.training``).
+however the files are split among tasks. Text files don't number their rows;
+there the row's content decides, so equal rows are taken or left together.
+The train/test split uses a hash of the row id instead (see ``plans.training``).
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 def sample_rows(df: DataFrame, fraction: float = 0.25, seed: int = 42) -> DataFrame:
     """Sample without replacement of rows read from files: each row is kept independently with ``fraction``."""
-    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
-    return df.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
+    known = df.select("_metadata").schema["_metadata"].dataType.names
+    place = [F.col("_metadata.file_path"), F.col("_metadata.row_index")] if "row_index" in known else df.columns
+    return df.where(F.pmod(F.xxhash64(*place, F.lit(seed)), F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
 def smallest_by(df: DataFrame, column: str, n: int) -> DataFrame:

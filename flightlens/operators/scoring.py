@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.operators import models as mdl
+from flightlens.operators.features import SCALED_FEATURES
 
 # Raw columns the feature pipeline reads, with their types.
 PIPELINE_INPUTS = {
@@ -31,14 +32,21 @@ def conform(df: DataFrame) -> DataFrame:
     return df.withColumns(missing) if missing else df
 
 
-def score(enriched: DataFrame, pipeline: PipelineModel, models: mdl.DelayModels, keep: list[str],
+def prepare(enriched: DataFrame, pipeline: PipelineModel, keep: list[str]) -> DataFrame:
+    """``keep`` columns as given, and the scaled feature vector."""
+    given = enriched.withColumn(GIVEN, F.struct(*keep))
+    return pipeline.transform(given).select(*[F.col(f"{GIVEN}.{c}").alias(c) for c in keep], SCALED_FEATURES)
+
+
+def score(rows: DataFrame, pipeline: PipelineModel, models: mdl.DelayModels, keep: list[str],
           threshold: float = 0.0) -> DataFrame:
     """``keep`` columns as given, then every model's predictions and the two delay flags.
 
-    One linear chain of transforms over the rows; no join.
+    ``rows`` are enriched flights or rows of :func:`prepare`, which already carry their feature vector. One linear
+    chain of transforms over the rows; no join.
     """
-    given = enriched.withColumn(GIVEN, F.struct(*[F.col(c) for c in keep]))
-    scored = mdl.with_prediction_flags(mdl.predict(pipeline.transform(given), models), threshold)
+    prepared = rows if SCALED_FEATURES in rows.columns else prepare(rows, pipeline, keep)
+    scored = mdl.with_prediction_flags(mdl.predict(prepared, models), threshold)
     outputs = [c for c in scored.columns if c.startswith(("PREDICTED_", "LIKELY_"))
                or c in {"DEPARTURE_DELAYED_PRED", "ARRIVAL_DELAYED_PRED"}]
-    return scored.select(*[F.col(f"{GIVEN}.{c}").alias(c) for c in keep], *outputs)
+    return scored.select(*keep, *outputs)

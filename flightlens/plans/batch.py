@@ -15,6 +15,7 @@ from flightlens.functions.expressions import binary_target, hhmm_hour
 from flightlens.operators import clean as cl
 from flightlens.operators import delays, enrich, evaluate, profile, sampling
 from flightlens.operators.features import DISTANCE_SPLITS, engineer
+from flightlens.plans import workspace
 from flightlens.sources.tables import FlightTables
 
 # Feature columns that reach the model without imputation.
@@ -107,7 +108,7 @@ def first_five_flights(spark: SparkSession, base_dir: str, n: int = 5) -> DataFr
 # ---------------------------------------------------------------- quality checks
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nulls per flights column; raises naming never-imputed feature columns with nulls."""
-    prof = profile.null_profile(_t(spark, base_dir).flights()).cache()
+    prof = profile.null_profile(_t(spark, base_dir).flights())
     profile.check_no_nulls(prof, NEVER_IMPUTED_FEATURES)
     return prof
 
@@ -237,16 +238,23 @@ def column_profile_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.column_profile(enriched(spark, base_dir), NINE, approx=True)
 
 
+def fitted_cleaner(spark: SparkSession, base_dir: str) -> cl.RobustCleanerModel:
+    """Medians and fences of all enriched flights, fitted and saved once per input."""
+    inputs = _t(spark, base_dir).fingerprint(["flights", "airlines", "airports"])
+    return workspace.saved_once(
+        spark, workspace.job_folder(spark, "cleaner", inputs), cl.RobustCleanerModel.load,
+        lambda: cl.RobustCleaner().fit(enriched(spark, base_dir)),
+    )
+
+
 def impute_median(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = enriched(spark, base_dir)
-    stats = cl.cleaning_stats(df, NINE)
-    return cl.impute(df, {c: s[0] for c, s in stats.items()}).select("FLIGHT_ID", *NINE)
+    stats = fitted_cleaner(spark, base_dir).stats()
+    return cl.impute(enriched(spark, base_dir), {c: s[0] for c, s in stats.items()}).select("FLIGHT_ID", *NINE)
 
 
 def clamp_iqr(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = enriched(spark, base_dir)
-    stats = cl.cleaning_stats(df, NINE)
-    return cl.clamp(df, {c: (s[1], s[2]) for c, s in stats.items()}).select("FLIGHT_ID", *NINE)
+    stats = fitted_cleaner(spark, base_dir).stats()
+    return cl.clamp(enriched(spark, base_dir), {c: (s[1], s[2]) for c, s in stats.items()}).select("FLIGHT_ID", *NINE)
 
 
 def fill_unknown(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,8 +263,7 @@ def fill_unknown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
     """All enriched flights cleaned with statistics fitted on them."""
-    df = enriched(spark, base_dir)
-    return cl.RobustCleaner().fit(df).transform(df)
+    return fitted_cleaner(spark, base_dir).transform(enriched(spark, base_dir))
 
 
 def clean_flights(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,7 +315,6 @@ def flight_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     the same inputs again rewrites identical rows.
     """
     from flightlens.operators.status import STATE_COLUMNS, merge_status
-    from flightlens.plans import workspace
 
     t = _t(spark, base_dir)
     out = workspace.job_folder(spark, "status", t.fingerprint(["flights", "flight_feed"]))
@@ -319,7 +325,6 @@ def flight_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- raw CSV export
 def _csv_ingested(spark: SparkSession, base_dir: str) -> str:
     """Parse the export lines once per input into the shared folder; return that folder."""
-    from flightlens.plans import workspace
     from flightlens.sources import csv_export
 
     t = _t(spark, base_dir)

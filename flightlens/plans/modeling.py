@@ -8,8 +8,6 @@ trained once per input and reused from its saved folder (see ``training``).
 
 from __future__ import annotations
 
-import json
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScalerModel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,27 +28,12 @@ def _enriched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fitted_pipeline(spark: SparkSession, base_dir: str) -> PipelineModel:
-    """The feature pipeline fitted on every enriched flight, saved once per input.
-
-    A saved pipeline is reused only when its manifest names the same uid, so
-    a save cut short is fitted again.
-    """
-    t = FlightTables(spark, base_dir)
-    folder = workspace.job_folder(
-        spark, "encoding", f"{t.fingerprint(['flights', 'airlines', 'airports'])}-v{training.CODE_VERSION}"
+    """The feature pipeline fitted on every enriched flight, saved once per input."""
+    inputs = FlightTables(spark, base_dir).fingerprint(["flights", "airlines", "airports"])
+    folder = workspace.job_folder(spark, "encoding", f"{inputs}-v{training.CODE_VERSION}")
+    return workspace.saved_once(
+        spark, folder, PipelineModel.load, lambda: feature_pipeline(with_mean=False).fit(_enriched(spark, base_dir))
     )
-    text = workspace.read_text(spark, f"{folder}/manifest.json")
-    if text is not None:
-        try:
-            model = PipelineModel.load(f"{folder}/feature_pipeline")
-            if model.uid == json.loads(text)["uid"]:
-                return model
-        except Exception:  # unreadable partial save: fit again
-            pass
-    model = feature_pipeline(with_mean=False).fit(_enriched(spark, base_dir))
-    model.write().overwrite().save(f"{folder}/feature_pipeline")
-    workspace.write_text(spark, f"{folder}/manifest.json", json.dumps({"uid": model.uid}))
-    return model
 
 
 def _encoded(spark: SparkSession, base_dir: str):
@@ -163,6 +146,56 @@ def leak_free_training(spark: SparkSession, base_dir: str) -> DataFrame:
     return training.ensure(spark, base_dir, training.LEAK_FREE).metrics()
 
 
+def delay_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each flight attribute adds to the predicted delays: the forests' importances, by input column.
+
+    The models are those without post-flight features. Importances of a one-hot column's slots are added up.
+    """
+    run = training.ensure(spark, base_dir, training.LEAK_FREE)
+    lay, rows = encoding.layout(run.pipeline), []
+    for target, model in (("DEPARTURE", run.models.rf_departure), ("ARRIVAL", run.models.rf_arrival)):
+        slots = model.featureImportances.toArray()
+        rows += [(target, c, float(slots[lay.slots(c)].sum())) for c in [*lay.categorical, *lay.numeric]]
+    return spark.createDataFrame(rows, "TARGET string, FEATURE string, IMPORTANCE double")
+
+
+def later_months_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well models trained on the past predict each of the three latest months.
+
+    Everything is fitted on the months before. One row per month and target: its flights, the cleaned delay's standard
+    deviation, the regressor's RMSE and the classifier's AUC (null if all flights of the month are late, or none).
+    """
+    run = training.ensure(spark, base_dir, training.LATER_MONTHS)
+    scored = run.scored().withColumns({c: F.col(f"RAW.{c}") for c in ("YEAR", "MONTH")}).drop("RAW")
+    quality = [
+        F.struct(
+            F.lit(t).alias("TARGET"),
+            F.count("*").alias("FLIGHTS"),
+            F.stddev_samp(f"{t}_DELAY").alias("LABEL_STDDEV"),
+            F.sqrt(F.avg(F.pow(F.col(f"{t}_DELAY") - F.col(f"PREDICTED_{t}_DELAY"), 2))).alias("RMSE"),
+        )
+        for t in ("DEPARTURE", "ARRIVAL")
+    ]
+    months = scored.groupBy("YEAR", "MONTH").agg(F.array(*quality).alias("quality")).select("YEAR", "MONTH", F.inline("quality"))
+    areas = []
+    for row in months.select("YEAR", "MONTH", "TARGET").collect():
+        flights = scored.where((F.col("YEAR") == row["YEAR"]) & (F.col("MONTH") == row["MONTH"]))
+        areas.append((*row, evaluate.auc(flights, f"{row['TARGET']}_DELAYED_PROBABILITY", f"{row['TARGET']}_DELAYED")))
+    return months.join(spark.createDataFrame(areas, "YEAR int, MONTH int, TARGET string, AUC double"), ["YEAR", "MONTH", "TARGET"])
+
+
+def csv_model_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train all four models from ``flights.csv``, ``airlines.csv`` and ``airports.csv``, and score every flight.
+
+    Each may be one file or a folder of files, whose header lines name the columns in any order.
+    """
+    run = training.ensure(spark, FlightTables(spark, base_dir, "csv"), training.EVERY_ROW)
+    return run.scored().select(
+        "FLIGHT_ID", (F.col(training.SPLIT) == training.TEST).alias("IS_TEST"), "DEPARTURE_DELAY", "ARRIVAL_DELAY",
+        "PREDICTED_DEPARTURE_DELAY", "PREDICTED_ARRIVAL_DELAY", "DEPARTURE_DELAYED_PROBABILITY", "ARRIVAL_DELAYED_PROBABILITY",
+    )
+
+
 # ---------------------------------------------------------------- the standard training job (25 % sample)
 def delay_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train (or retrain, overwriting) the sampled run and return its six test metrics."""
@@ -195,8 +228,7 @@ def score_report_five(spark: SparkSession, base_dir: str, n: int = 5) -> DataFra
     """The n test rows with the smallest FLIGHT_ID, scored, with cleaned codes and delay flags."""
     run = training.ensure(spark, base_dir, training.SAMPLED)
     rows = sampling.smallest_by(run.test_rows(), "FLIGHT_ID", n)
-    models = mdl.DelayModels(rf_departure=run.models.rf_departure, rf_arrival=run.models.rf_arrival)
-    scored = mdl.with_prediction_flags(mdl.predict(run.pipeline.transform(rows), models))
+    scored = mdl.with_prediction_flags(mdl.predict(run.pipeline.transform(rows), run.regressors()))
     return scored.select(
         *_IDS, "PREDICTED_DEPARTURE_DELAY", "LIKELY_DEPARTURE_DELAY",
         "PREDICTED_ARRIVAL_DELAY", "LIKELY_ARRIVAL_DELAY",
@@ -204,43 +236,42 @@ def score_report_five(spark: SparkSession, base_dir: str, n: int = 5) -> DataFra
 
 
 def model_save_reload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save all five fitted stages, load them back, and score the test rows with both sets."""
-    run = training.ensure(spark, base_dir, training.SAMPLED)
-    folder = f"{run.folder}/roundtrip"
-    run.pipeline.write().overwrite().save(f"{folder}/feature_pipeline")
-    reloaded = mdl.DelayModels()
-    for name in mdl.MODEL_NAMES:
-        run.models.get(name).write().overwrite().save(f"{folder}/{name}")
-        setattr(reloaded, name, mdl.MODEL_CLASSES[name].load(f"{folder}/{name}"))
-    pipeline2 = PipelineModel.load(f"{folder}/feature_pipeline")
-
+    """What the fitted models predicted for the test rows before they were saved, and what the saved ones predict."""
+    training.ensure(spark, base_dir, training.SAMPLED)
+    saved = training.load(spark, base_dir, training.SAMPLED)
     outputs = ["DEPARTURE_DELAYED_PRED", "ARRIVAL_DELAYED_PRED", "PREDICTED_DEPARTURE_DELAY", "PREDICTED_ARRIVAL_DELAY"]
-    raw = run.test_rows()
-    raw_cols = raw.columns
-    first = mdl.predict(run.pipeline.transform(raw.withColumn("_raw", F.struct(*raw_cols))), run.models)
-    first = first.select(*[F.col(f"_raw.{c}").alias(c) for c in raw_cols],
-                         *[F.col(c).alias(f"_first_{c}") for c in outputs])
-    second = mdl.predict(pipeline2.transform(first), reloaded)
-    pairs = []
-    for c in outputs:
-        pairs += [F.col(f"_first_{c}").alias(c), F.col(c).alias(f"{c}_RELOADED")]
-    return second.select("FLIGHT_ID", *pairs)
+    before = saved.scored().where(F.col(training.SPLIT) == training.TEST)
+    again = mdl.predict(saved.pipeline.transform(before.select("RAW.*", F.struct(*outputs).alias("BEFORE"))), saved.models)
+    pairs = [pair for c in outputs for pair in (F.col(f"BEFORE.{c}").alias(c), F.col(c).alias(f"{c}_RELOADED"))]
+    return again.select("FLIGHT_ID", *pairs)
+
+
+_GIVEN = ["FLIGHT_ID", "FLIGHT_NUMBER", "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT",
+          "SCHEDULED_DEPARTURE", "SCHEDULED_ARRIVAL"]
+_FORECAST = ["PREDICTED_DEPARTURE_DELAY", "PREDICTED_ARRIVAL_DELAY", "LIKELY_DEPARTURE_DELAY", "LIKELY_ARRIVAL_DELAY"]
+
+
+def _upcoming(spark: SparkSession, base_dir: str) -> tuple[DataFrame, str]:
+    """Upcoming flights with their lookups, and a name for these inputs."""
+    t = FlightTables(spark, base_dir)
+    enriched = enrich.enrich_flights(scoring.conform(t.upcoming()), t.airlines(), t.airports())
+    return enriched, t.fingerprint(["upcoming_flights", "airlines", "airports"])
 
 
 def delay_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every upcoming flight with the saved sampled run; write and return the scored table."""
     run = training.ensure(spark, base_dir, training.SAMPLED)
-    t = FlightTables(spark, base_dir)
-    upcoming = scoring.conform(t.upcoming())
-    keep = ["FLIGHT_ID", "FLIGHT_NUMBER", "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT",
-            "SCHEDULED_DEPARTURE", "SCHEDULED_ARRIVAL"]
-    enriched = enrich.enrich_flights(upcoming, t.airlines(), t.airports())
-    models = mdl.DelayModels(rf_departure=run.models.rf_departure, rf_arrival=run.models.rf_arrival)
-    scored = scoring.score(enriched, run.pipeline, models, keep).select(
-        *keep, "PREDICTED_DEPARTURE_DELAY", "PREDICTED_ARRIVAL_DELAY",
-        "LIKELY_DEPARTURE_DELAY", "LIKELY_ARRIVAL_DELAY",
-    )
-    out = f"{run.folder}/scored_upcoming/{t.fingerprint(['upcoming_flights', 'airlines', 'airports'])}"
+    upcoming, name = _upcoming(spark, base_dir)
+    out = f"{run.folder}/scored_upcoming/{name}"
+    scored = scoring.score(upcoming, run.pipeline, run.regressors(), _GIVEN).select(*_GIVEN, *_FORECAST)
     scored.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
+
+def score_prepared_flights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the upcoming flights with their feature vectors, then score the stored rows without encoding them again."""
+    run = training.ensure(spark, base_dir, training.SAMPLED)
+    upcoming, name = _upcoming(spark, base_dir)
+    out = f"{run.folder}/prepared_upcoming/{name}"
+    scoring.prepare(upcoming, run.pipeline, ["FLIGHT_ID"]).write.mode("overwrite").parquet(out)
+    return scoring.score(spark.read.parquet(out), run.pipeline, run.regressors(), ["FLIGHT_ID"]).select("FLIGHT_ID", *_FORECAST)

@@ -1,32 +1,29 @@
 """The training job: sample, enrich, clean, engineer, encode, split, train, evaluate, save.
 
-A run writes everything it produces into one folder under the shared
-checkpoint root, keyed by a digest of its inputs and settings:
+All runs of one job over the same inputs share a folder under the shared checkpoint root. Each run writes a version of
+its own in there:
 
-* ``models/feature_pipeline`` -- cleaning statistics, engineering, vocabularies,
-  bucketing, assembly and scaling, as one ``PipelineModel``;
+* ``models/feature_pipeline`` -- cleaning statistics, engineering, vocabularies, bucketing, assembly and scaling, as one
+  ``PipelineModel``;
 * ``models/<name>`` -- the two classifiers and two regressors;
-* ``test_rows`` -- the enriched raw test rows, so later jobs score the very
-  same rows;
-* ``predictions`` -- the test rows with every model's output;
-* ``manifest.json`` -- written last: settings, model uids, stage counts,
-  duplicate count, label summary and metrics.
-
-A run counts as complete only when its manifest exists and every saved
-model's uid matches the manifest, so a job stopped half-way through a save is
-never mistaken for a finished one; restarting it simply trains again and
-overwrites the folder's models (saving over an earlier save is allowed).
-
-Splitting uses a hash of FLIGHT_ID and the seed, not a per-partition random
-stream: the split is the same however the input is partitioned, a re-executed
-task after a lost executor reproduces it, and exact copies of a flight always
-fall on the same side (no copy of a test row is trained on).
+* ``scored`` -- the enriched raw test rows with every model's output.
+
+``manifest.json`` beside the versions names the one in use, with its settings, stage counts, duplicate count, label
+summary and metrics. It is replaced in one step once a version is complete, so a run that stops half-way leaves the
+former models in use.
+
+Splitting uses a hash of the row's id and the seed, not a per-partition random stream: the split is the same however the
+input is partitioned, a re-executed task after a lost executor reproduces it, and exact copies of a flight always fall on
+the same side (no copy of a test row is trained on). Random forests draw their samples by a row's place among the
+partitions, so rows are dealt and ordered by their content alone, over as many partitions as their number asks for: the
+same rows give the same forests on any cluster.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
@@ -34,15 +31,20 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.operators import enrich, evaluate, models as mdl, profile, sampling
-from flightlens.operators.features import SCALED_FEATURES, feature_pipeline
+from flightlens.operators import clean, enrich, evaluate, models as mdl, profile, sampling
+from flightlens.operators.features import SCALED_FEATURES, feature_pipeline, stage_of
+from flightlens.operators.scoring import PIPELINE_INPUTS
 from flightlens.plans import workspace
 from flightlens.sources.tables import FlightTables
 
-CODE_VERSION = "2"
+CODE_VERSION = "3"
 SPLIT = "SPLIT"
 TRAIN, TEST = "train", "test"
+#: Rows in each partition that models are trained on. A forest keeps one integer per row and feature slot.
+ROWS_A_PARTITION = 20_000
+LEAST_PARTITIONS = 8
 
+IDS = ["FLIGHT_ID", "FLIGHT_NUMBER", "YEAR", "MONTH"]
 PREDICTION_COLUMNS = [
     "FLIGHT_ID", "FLIGHT_NUMBER", "DEPARTURE_DELAY", "ARRIVAL_DELAY",
     "DEPARTURE_DELAYED", "ARRIVAL_DELAYED",
@@ -52,9 +54,13 @@ PREDICTION_COLUMNS = [
 ]
 
 
+class NothingToTrainOn(ValueError):
+    """No row is left on the training side of the split."""
+
+
 @dataclass(frozen=True)
 class TrainingConfig:
-    """Settings of one training run.
+    """Settings of one training job.
 
     ``sample_fraction`` None trains on every flight; ``fit_on`` 'all' fits
     the feature pipeline on all rows before the split (the standard job),
@@ -62,6 +68,8 @@ class TrainingConfig:
     which keeps the wide one-hot vectors sparse; the models are unaffected
     (logistic regression has an intercept, and tree splits are
     shift-invariant), and centred values are reported by ``standard_scale``.
+    ``test_months`` takes the latest so many calendar months as test rows
+    instead of a random share. ``score_all`` also scores the train rows.
     """
 
     name: str
@@ -71,7 +79,9 @@ class TrainingConfig:
     with_mean: bool = False
     seed: int = 42
     train_weight: float = 0.8
+    test_months: int | None = None
     threshold: float = 0.0
+    score_all: bool = False
     model_names: tuple[str, ...] = tuple(mdl.MODEL_NAMES)
 
     def digest(self) -> str:
@@ -84,6 +94,10 @@ ALL_FLIGHTS = TrainingConfig("all_flights")
 SAMPLED = TrainingConfig("sampled", sample_fraction=0.25)
 # No post-flight features; cleaning, vocabularies and scaling fitted on train rows only.
 LEAK_FREE = TrainingConfig("leak_free", feature_set="leak_free", fit_on="train")
+# The same, tested on the three latest months.
+LATER_MONTHS = TrainingConfig("later_months", feature_set="leak_free", fit_on="train", test_months=3)
+# All flights, with the predictions of the train rows as well.
+EVERY_ROW = TrainingConfig("every_row", score_all=True)
 
 
 def with_hash_split(df: DataFrame, train_weight: float = 0.8, seed: int = 42, key: str = "FLIGHT_ID") -> DataFrame:
@@ -92,15 +106,17 @@ def with_hash_split(df: DataFrame, train_weight: float = 0.8, seed: int = 42, ke
     return df.withColumn(SPLIT, F.when(u < F.lit(train_weight), F.lit(TRAIN)).otherwise(F.lit(TEST)))
 
 
-def spread(df: DataFrame, key: str = "FLIGHT_ID") -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when it has fewer partitions than the session has cores.
+def with_month_split(df: DataFrame, test_months: int) -> DataFrame:
+    """Add SPLIT = 'test' for the latest ``test_months`` calendar months that ``df`` has, 'train' for all before."""
+    month = F.col("YEAR") * 12 + F.col("MONTH")
+    latest = [r[0] for r in df.select(month.alias("month")).distinct().orderBy(F.desc("month")).limit(test_months).collect()]
+    return df.withColumn(SPLIT, F.when(month >= F.lit(min(latest, default=0)), F.lit(TEST)).otherwise(F.lit(TRAIN)))
 
-    The iterative model fits read the persisted training rows many times; a
-    small input stored as one file would otherwise train on a single core.
-    Large inputs already have many partitions and are left as they are.
-    """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n, key) if df.rdd.getNumPartitions() < n else df
+
+def arranged(df: DataFrame, rows: int, key: str = "FLIGHT_ID") -> DataFrame:
+    """Deal ``df`` to partitions and order it inside them by nothing but the rows' content and number."""
+    parts = max(LEAST_PARTITIONS, -(-rows // ROWS_A_PARTITION))
+    return df.repartition(parts, key).sortWithinPartitions(key, F.xxhash64(*df.columns))
 
 
 @dataclass
@@ -113,14 +129,18 @@ class TrainingRun:
     manifest: dict = field(default_factory=dict)
     reused: bool = False
 
-    def model_path(self, name: str) -> str:
-        return f"{self.folder}/models/{name}"
+    def scored(self) -> DataFrame:
+        """``PREDICTION_COLUMNS`` and SPLIT of the scored rows, and in RAW the enriched row as it was before cleaning."""
+        return self.spark.read.parquet(f"{self.folder}/scored")
 
     def test_rows(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/test_rows")
+        return self.scored().where(F.col(SPLIT) == TEST).select("RAW.*")
 
     def predictions(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/predictions")
+        return self.scored().where(F.col(SPLIT) == TEST).drop("RAW", SPLIT)
+
+    def regressors(self) -> mdl.DelayModels:
+        return mdl.DelayModels(rf_departure=self.models.rf_departure, rf_arrival=self.models.rf_arrival)
 
     def metrics(self) -> DataFrame:
         return evaluate.metric_rows(self.spark, [(k, v) for k, v in self.manifest["metrics"]])
@@ -131,7 +151,7 @@ class TrainingRun:
         )
 
 
-def run_folder(spark: SparkSession, tables: FlightTables, cfg: TrainingConfig) -> str:
+def job_folder(spark: SparkSession, tables: FlightTables, cfg: TrainingConfig) -> str:
     inputs = tables.fingerprint(["flights", "airlines", "airports"])
     return workspace.job_folder(spark, "training", cfg.name, f"{inputs}-{cfg.digest()}-v{CODE_VERSION}")
 
@@ -145,90 +165,83 @@ def _fit_models(train: DataFrame, cfg: TrainingConfig) -> mdl.DelayModels:
     return fitted
 
 
-def train(spark: SparkSession, base_dir: str, cfg: TrainingConfig = SAMPLED) -> TrainingRun:
-    """Run the whole training job for ``cfg`` and save its outputs (overwriting)."""
-    tables = FlightTables(spark, base_dir)
-    folder = run_folder(spark, tables, cfg)
+def train(spark: SparkSession, tables: FlightTables | str, cfg: TrainingConfig = SAMPLED) -> TrainingRun:
+    """Run the whole training job for ``cfg``, save its outputs as a new version and put that in use.
+
+    ``tables`` may be the folder that holds them as Parquet.
+    """
+    tables = FlightTables(spark, tables) if isinstance(tables, str) else tables
+    job = job_folder(spark, tables, cfg)
+    version = uuid.uuid4().hex
+    folder = f"{job}/{version}"
     flights = tables.flights()
     sampled = flights if cfg.sample_fraction is None else sampling.sample_rows(flights, cfg.sample_fraction, cfg.seed)
-    sampled = sampled.persist(StorageLevel.MEMORY_AND_DISK)
-    prepared = spread(
-        with_hash_split(enrich.enrich_flights(sampled, tables.airlines(), tables.airports()), cfg.train_weight, cfg.seed)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-
-    original_n = flights.count()
-    sampled_n = sampled.count()
-    split_counts = prepared.agg(
-        F.count(F.lit(1)).alias("joined"), F.count_if(F.col(SPLIT) == TRAIN).alias("train")
-    ).first()
     duplicates = profile.duplicate_count(sampled).first().asDict()
 
+    enriched = enrich.enrich_flights(sampled, tables.airlines(), tables.airports())
+    used = dict.fromkeys([*IDS, *PIPELINE_INPUTS, *enrich.ENRICHED_EXTRA_COLUMNS])
+    enriched = enriched.select(*used)
+    if cfg.test_months is None:
+        split = with_hash_split(enriched, cfg.train_weight, cfg.seed)
+    else:
+        split = with_month_split(enriched, cfg.test_months)
+    prepared = arranged(split, duplicates["rows"]).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = prepared.agg(F.count(F.lit(1)).alias("joined"), F.count_if(F.col(SPLIT) == TRAIN).alias("train")).first()
+    if not counts["train"]:
+        prepared.unpersist()
+        raise NothingToTrainOn(f"{tables.base_dir}: all {counts['joined']} flights are test rows")
+
     fit_rows = prepared if cfg.fit_on == "all" else prepared.where(F.col(SPLIT) == TRAIN)
     pipeline = feature_pipeline(cfg.feature_set, with_mean=cfg.with_mean).fit(fit_rows)
-    featurized = (
-        mdl.with_targets(pipeline.transform(prepared), cfg.threshold)
-        .select("FLIGHT_ID", "FLIGHT_NUMBER", "DEPARTURE_DELAY", "ARRIVAL_DELAY",
-                "DEPARTURE_DELAYED", "ARRIVAL_DELAYED", SCALED_FEATURES, SPLIT)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    label_summary = [(r["statistic"], r["value"]) for r in profile.describe_column(featurized, "ARRIVAL_DELAY").collect()]
+    labels = [mdl.LABELS[name] for name in cfg.model_names]
+    features = mdl.with_targets(pipeline.transform(prepared.where(F.col(SPLIT) == TRAIN)), cfg.threshold)
+    features = features.select(*dict.fromkeys(labels), SCALED_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    models = _fit_models(features, cfg)
+    features.unpersist()
 
-    models = _fit_models(featurized.where(F.col(SPLIT) == TRAIN), cfg)
-
-    pipeline.write().overwrite().save(f"{folder}/models/feature_pipeline")
+    pipeline.save(f"{folder}/models/feature_pipeline")
     for name in cfg.model_names:
-        models.get(name).write().overwrite().save(f"{folder}/models/{name}")
-
-    prepared.where(F.col(SPLIT) == TEST).drop(SPLIT).write.mode("overwrite").parquet(f"{folder}/test_rows")
-    scored = mdl.predict(featurized.where(F.col(SPLIT) == TEST), models)
-    scored.select(*[c for c in PREDICTION_COLUMNS if c in scored.columns]).write.mode("overwrite").parquet(
-        f"{folder}/predictions"
-    )
+        models.get(name).save(f"{folder}/models/{name}")
+    rows = prepared if cfg.score_all else prepared.where(F.col(SPLIT) == TEST)
+    scored = mdl.with_targets(pipeline.transform(rows.withColumn("RAW", F.struct(*used))), cfg.threshold)
+    scored = mdl.predict(scored, models)
+    scored.select(*[c for c in PREDICTION_COLUMNS if c in scored.columns], SPLIT, "RAW").write.parquet(f"{folder}/scored")
 
     run = TrainingRun(spark, folder, cfg, pipeline, models)
-    predictions = run.predictions()
-    metrics = evaluate.metrics_frame(spark, predictions, include_correlations=cfg.feature_set == "all")
-    train_n = int(split_counts["train"])
-    joined_n = int(split_counts["joined"])
+    metrics = evaluate.metrics_frame(spark, run.predictions(), include_correlations=cfg.feature_set == "all")
+    cleaned = stage_of(pipeline, clean.RobustCleanerModel).transform(prepared)
     run.manifest = {
+        "version": version,
         "config": asdict(cfg),
-        "uids": {"feature_pipeline": pipeline.uid, **{n: models.get(n).uid for n in cfg.model_names}},
         "stage_counts": [
-            ["original", original_n], ["sampled", sampled_n], ["joined", joined_n],
-            ["train", train_n], ["test", joined_n - train_n],
+            ["original", flights.count()], ["sampled", duplicates["rows"]], ["joined", counts["joined"]],
+            ["train", counts["train"]], ["test", counts["joined"] - counts["train"]],
         ],
         "duplicates": duplicates,
-        "label_summary": label_summary,
+        "label_summary": [list(r) for r in profile.describe_column(cleaned, "ARRIVAL_DELAY").collect()],
         "metrics": [[r["metric"], r["value"]] for r in metrics.collect()],
     }
-    workspace.write_text(spark, f"{folder}/manifest.json", json.dumps(run.manifest))
-    for df in (featurized, prepared, sampled):
-        df.unpersist()
+    prepared.unpersist()
+    workspace.write_text(spark, f"{job}/manifest.json", json.dumps(run.manifest))
     return run
 
 
-def load(spark: SparkSession, base_dir: str, cfg: TrainingConfig = SAMPLED) -> TrainingRun | None:
-    """The saved, complete run for ``cfg`` and the current inputs, or None."""
-    folder = run_folder(spark, FlightTables(spark, base_dir), cfg)
-    text = workspace.read_text(spark, f"{folder}/manifest.json")
+def load(spark: SparkSession, tables: FlightTables | str, cfg: TrainingConfig = SAMPLED) -> TrainingRun | None:
+    """The run in use for ``cfg`` and the current inputs, or None if none was completed yet."""
+    tables = FlightTables(spark, tables) if isinstance(tables, str) else tables
+    job = job_folder(spark, tables, cfg)
+    text = workspace.read_text(spark, f"{job}/manifest.json")
     if text is None:
         return None
     manifest = json.loads(text)
-    uids = manifest["uids"]
-    try:
-        pipeline = PipelineModel.load(f"{folder}/models/feature_pipeline")
-        models = mdl.DelayModels()
-        for name in cfg.model_names:
-            setattr(models, name, mdl.MODEL_CLASSES[name].load(f"{folder}/models/{name}"))
-    except Exception:  # a save cut short leaves an unreadable folder: train again
-        return None
-    if pipeline.uid != uids.get("feature_pipeline") or any(
-        models.get(n).uid != uids.get(n) for n in cfg.model_names
-    ):
-        return None
+    folder = f"{job}/{manifest['version']}"
+    models = mdl.DelayModels()
+    for name in cfg.model_names:
+        setattr(models, name, mdl.MODEL_CLASSES[name].load(f"{folder}/models/{name}"))
+    pipeline = PipelineModel.load(f"{folder}/models/feature_pipeline")
     return TrainingRun(spark, folder, cfg, pipeline, models, manifest, reused=True)
 
 
-def ensure(spark: SparkSession, base_dir: str, cfg: TrainingConfig = SAMPLED) -> TrainingRun:
+def ensure(spark: SparkSession, tables: FlightTables | str, cfg: TrainingConfig = SAMPLED) -> TrainingRun:
     """Reuse the complete saved run for these inputs and settings, else train one."""
-    return load(spark, base_dir, cfg) or train(spark, base_dir, cfg)
+    return load(spark, tables, cfg) or train(spark, tables, cfg)

@@ -11,6 +11,8 @@ visible to the other nodes.
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -48,15 +50,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a manifest) through the Hadoop filesystem, replacing it."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(p, True)
+    """Write a small text file through the Hadoop filesystem, replacing it in one step.
+
+    Readers see the former text or the new one, never a part: the text goes to a file beside it, which then takes
+    its name.
+    """
+    jvm, hadoop = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fresh = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    out = fresh.getFileSystem(hadoop).create(fresh, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    options = jvm.org.apache.hadoop.fs.Options.Rename
+    replace = spark.sparkContext._gateway.new_array(options, 1)
+    replace[0] = options.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fresh.getFileSystem(hadoop).getUri(), hadoop).rename(fresh, target, replace)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -70,3 +80,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def saved_once(spark: SparkSession, folder: str, load: Callable[[str], object], fit: Callable[[], object]):
+    """The fitted ML stage kept under ``folder``; the first caller fits and saves it, later ones only load it.
+
+    Each save has a folder of its own, and the file ``current`` names the complete one.
+    """
+    name = read_text(spark, f"{folder}/current")
+    if name is None:
+        name = uuid.uuid4().hex
+        fit().save(f"{folder}/{name}")
+        write_text(spark, f"{folder}/current", name)
+    return load(f"{folder}/{name}")

@@ -8,9 +8,13 @@ cannot poison a percentile or a scaler mean downstream.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from flightlens.sources.schemas import TABLE_SCHEMAS
 
@@ -45,18 +49,47 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     )
 
 
+#: The one column that comma-separated files may lack.
+DERIVED_ID = "FLIGHT_ID"
+
 #: Quotes inside a field are doubled, blanks around a text belong to it, and an empty field is null.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+#: Files whose header lines are read at the same time.
+HEADERS_AT_ONCE = 16
+
+
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files at ``path`` by the column names of their header lines."""
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = pool.map(lambda f: tuple(spark.read.options(**CSV_OPTIONS).csv(f).columns), files)
+    found: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        if header:  # a file without any line has no header either
+            found.setdefault(header, []).append(file)
+    return found
+
+
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read comma-separated files whose header names the columns, in any order; others are ignored."""
-    header = spark.read.options(**CSV_OPTIONS).csv(path).schema
-    missing = [name for name in schema.fieldNames() if name not in header.fieldNames()]
-    if missing:
-        raise SchemaMismatch(f"{path}: column {missing[0]} is missing")
-    found = StructType([schema[f.name] if f.name in schema.fieldNames() else f for f in header.fields])
-    return spark.read.schema(found).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    """Read comma-separated files whose headers name the columns, in any order; others are ignored.
+
+    Each file's own header counts. Flights without a FLIGHT_ID get one from their content, which copies share.
+    """
+    parts = []
+    for header, files in _headers(spark, path).items():
+        missing = [name for name in schema.fieldNames() if name not in header and name != DERIVED_ID]
+        if missing:
+            raise SchemaMismatch(f"{files[0]}: column {missing[0]} is missing")
+        found = StructType([schema[c] if c in schema.fieldNames() else StructField(c, StringType()) for c in header])
+        rows = spark.read.schema(found).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(files)
+        if DERIVED_ID in schema.fieldNames() and DERIVED_ID not in header:
+            rows = rows.withColumn(DERIVED_ID, F.xxhash64(*[c for c in schema.fieldNames() if c != DERIVED_ID]))
+        parts.append(rows.select(*schema.fieldNames()))
+    if not parts:
+        raise SchemaMismatch(f"{path}: no header line")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_table(
@@ -67,7 +100,7 @@ def read_table(
     Parquet: the footer schema is validated first (a metadata read, no data
     scan), then the files are read with the explicit schema so only the
     schema's columns reach the plan and pruning still applies.
-    CSV: columns are found by their header names and typed by ``schema``,
+    CSV: columns are found by each file's header and typed by ``schema``,
     never inferred.
 
     ``where`` filters the stored values, so that the scan itself can skip
