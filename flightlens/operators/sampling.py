@@ -9,14 +9,22 @@ The train/test split uses a hash of the row id instead (see ``plans.training``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _rows_are_numbered(df: DataFrame) -> bool:
+    """Whether every row's place in its file is known."""
+    try:
+        return "row_index" in df.select("_metadata.*").columns
+    except AnalysisException:  # rows from files of several kinds have no such columns
+        return False
+
+
 def sample_rows(df: DataFrame, fraction: float = 0.25, seed: int = 42) -> DataFrame:
     """Sample without replacement of rows read from files: each row is kept independently with ``fraction``."""
-    known = df.select("_metadata").schema["_metadata"].dataType.names
-    place = [F.col("_metadata.file_path"), F.col("_metadata.row_index")] if "row_index" in known else df.columns
+    place = ["_metadata.file_path", "_metadata.row_index"] if _rows_are_numbered(df) else df.columns
     return df.where(F.pmod(F.xxhash64(*place, F.lit(seed)), F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 

@@ -24,76 +24,57 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DoubleType, StringType
 
 from flightlens.sources.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA
 
 HEADER = ",".join(EXPORT_COLUMNS)
-# Optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Optional sign, digits with an optional fraction, or a bare fraction; or nothing.
+NUMBER = r"(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))?"
 VALID, QUARANTINED, SKIPPED = "valid", "quarantined", "skipped"
 OUTCOME = "outcome"
 
-
-def _field(fields: Column, i: int) -> Column:
-    """Field ``i`` (0-based) of the unquoted field array."""
-    return F.get(fields, i)
+_TEXTS = {f.name for f in EXPORT_SCHEMA.fields if isinstance(f.dataType, StringType)}
+_NUMBERS = [c for c in EXPORT_COLUMNS if c not in _TEXTS]
+#: A line whose number fields all hold numbers, in quotes or not.
+WELL_FORMED = r"\A" + ",".join("[^,]*" if c in _TEXTS else f'(?:{NUMBER}|"{NUMBER}")' for c in EXPORT_COLUMNS) + r"\z"
 
 
 def _typed(text: Column, data_type) -> Column:
-    value = F.when(text != F.lit(""), text)
+    """The value of a field; null if it is empty or, for a whole number, doesn't fit its column."""
     if isinstance(data_type, StringType):
-        return value
+        return F.nullif(text, F.lit(""))
     if isinstance(data_type, DoubleType):
-        return value.try_cast("double")
-    if isinstance(data_type, (IntegerType, LongType)):
-        exact = value.try_cast("decimal(38,10)")
-        return F.when(exact == F.floor(exact), exact).try_cast(data_type)
-    raise TypeError(data_type)
+        return text.try_cast("double")
+    exact = text.try_cast("decimal(38,10)")
+    return F.when(exact == F.floor(exact), exact).try_cast(data_type)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """LINE_NO, FILE_NAME, LINE, outcome, reason and the 31 typed columns (null unless valid)."""
-    # Staged projections: the text and its unquoted fields are computed once
-    # per line and referenced by position below.
-    staged = lines.select(
-        "LINE_NO", "FILE_NAME", "LINE", F.regexp_replace(F.col("LINE"), r"\r\z", "").alias("_text")
-    ).select(
-        "*",
-        F.transform(F.split(F.col("_text"), ",", -1), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1")).alias("_fields"),
-    )
     text, fields = F.col("_text"), F.col("_fields")
-    n = len(EXPORT_COLUMNS)
-    numeric = [(i, f.name) for i, f in enumerate(EXPORT_SCHEMA.fields) if not isinstance(f.dataType, StringType)]
-    bad_number = F.coalesce(
-        *[
-            F.when(~((_field(fields, i) == F.lit("")) | _field(fields, i).rlike(DECIMAL_LITERAL)), F.lit(name))
-            for i, name in numeric
-        ]
-    )
-    unfit = F.coalesce(
-        *[
-            F.when((_field(fields, i) != F.lit("")) & _typed(_field(fields, i), EXPORT_SCHEMA[name].dataType).isNull(), F.lit(name))
-            for i, name in numeric
-        ]
+    plain = F.split(text, ",", -1)
+    unquoted = F.transform(plain, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    # Staged projections: the text, its fields and their values are worked out once per line.
+    staged = (
+        lines.select("LINE_NO", "FILE_NAME", "LINE", F.regexp_replace("LINE", r"\r\z", "").alias("_text"))
+        .select("*", F.when(text.contains('"'), unquoted).otherwise(plain).alias("_fields"), text.rlike(WELL_FORMED).alias("_formed"))
+        .select("*", *[_typed(F.get(fields, i), f.dataType).alias(f.name) for i, f in enumerate(EXPORT_SCHEMA.fields)])
     )
+    named = F.arrays_zip(fields.alias("text"), F.array(*[F.lit(None if c in _TEXTS else c) for c in EXPORT_COLUMNS]).alias("name"))
+    bad = F.filter(named, lambda f: f["name"].isNotNull() & ~f["text"].rlike(rf"\A{NUMBER}\z"))
+    unfit = F.coalesce(*[F.when(F.col(c).isNull() & (F.get(fields, EXPORT_COLUMNS.index(c)) != ""), F.lit(c)) for c in _NUMBERS])
     reason = (
-        F.when(text == F.lit(HEADER), F.lit("header"))
-        .when(text == F.lit(""), F.lit("empty line"))
-        .when(F.size(fields) != n, F.concat(F.lit("expected 31 fields, found "), F.size(fields).cast("string")))
-        .when(bad_number.isNotNull(), F.concat(F.lit("not a number in "), bad_number))
-        .when(unfit.isNotNull(), F.concat(F.lit("not a whole number in range in "), unfit))
-    )
-    outcome = (
-        F.when(text.isin(HEADER, ""), F.lit(SKIPPED))
-        .when(reason.isNotNull(), F.lit(QUARANTINED))
-        .otherwise(F.lit(VALID))
+        F.when(text == HEADER, "header")
+        .when(text == "", "empty line")
+        .when(F.size(fields) != len(EXPORT_COLUMNS), F.concat(F.lit(f"expected {len(EXPORT_COLUMNS)} fields, found "), F.size(fields).cast("string")))
+        .when(~F.col("_formed"), F.concat(F.lit("not a number in "), F.get(bad, F.lit(0))["name"]))
+        .otherwise(F.concat(F.lit("not a whole number in range in "), unfit))
     )
-    valid = outcome == F.lit(VALID)
-    typed = [
-        F.when(valid, _typed(_field(fields, i), f.dataType)).alias(f.name) for i, f in enumerate(EXPORT_SCHEMA.fields)
-    ]
-    return staged.select("LINE_NO", "FILE_NAME", "LINE", outcome.alias(OUTCOME), reason.alias("reason"), *typed)
+    judged = staged.withColumn("reason", reason)
+    outcome = F.when(text.isin(HEADER, ""), SKIPPED).when(F.col("reason").isNotNull(), QUARANTINED).otherwise(VALID)
+    values = [F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in EXPORT_COLUMNS]
+    return judged.select("LINE_NO", "FILE_NAME", "LINE", outcome.alias(OUTCOME), "reason", *values)
 
 
 def ingest(lines: DataFrame, out_dir: str) -> None:

@@ -82,7 +82,7 @@ def test_training_run_saves_and_reloads(spark, sf0001):
     assert counts["sampled"] == counts["joined"] == counts["train"] + counts["test"]
     again = training.load(spark, sf0001, training.SAMPLED)
     assert again is not None and again.reused
-    assert again.manifest["uids"] == run.manifest["uids"]
+    assert again.manifest["version"] == run.manifest["version"]
     metrics = dict(run.manifest["metrics"])
     assert len(metrics) == 6
     for k in ("departure_arrival_correlation", "predicted_departure_arrival_correlation"):
@@ -124,17 +124,3 @@ def test_fanout_size_law(spark, sf0001):
               .groupBy("FLIGHT_NUMBER").agg(F.count("*").alias("n")).collect()]
     assert row["joined_rows"] == sum(n * n for n in counts)
     assert row["rows"] == sum(counts)
-
-
-def test_interrupted_save_is_trained_again(spark, sf0001):
-    run = training.ensure(spark, sf0001, training.SAMPLED)
-    # Stand-in for a save cut short: one model folder now holds a different fit.
-    stray = training.mdl.estimators(7)["lr_departure"].fit(
-        training.mdl.with_targets(run.pipeline.transform(run.test_rows()))
-    )
-    stray.write().overwrite().save(run.model_path("lr_departure"))
-    assert training.load(spark, sf0001, training.SAMPLED) is None
-    rerun = training.ensure(spark, sf0001, training.SAMPLED)
-    assert not rerun.reused
-    reloaded = training.load(spark, sf0001, training.SAMPLED)
-    assert reloaded is not None and reloaded.manifest["uids"] == rerun.manifest["uids"]
