@@ -266,7 +266,7 @@ def _word_counts(texts: DataFrame, groups: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j in runs_of(batch.column(0), 32 << 20):
+            for i, j in runs_of(batch.column(0), 16 << 20):
                 words = split_words(batch.column(0)[i:j], LOWER)
                 order = np.argsort(words.hash)
                 names = words.hash[order]
@@ -349,7 +349,7 @@ def score_documents(docs: DataFrame, held_out: Column, size: ModelSize = ModelSi
     def read(texts: pa.Array) -> pa.Array:
         """What the network and the frequent words say, and the other words with their numbers."""
         out, v = [], shared.value.vocabulary
-        for i, j in runs_of(texts, 16 << 20):
+        for i, j in runs_of(texts):
             words = split_words(texts[i:j], LOWER)
             score, count = log_probability(shared.value, words)
             rare = count == 0
