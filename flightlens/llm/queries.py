@@ -62,8 +62,8 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of each document, learnt from two thirds of the labelled ones."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
-    labels = _table(spark, base_dir, "labels").select("doc_id", "toxic").distinct()
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs.where(~held_out).join(labels, "doc_id")).alias("score"))
+    score = toxicity.toxicity(docs, _table(spark, base_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))
 
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import re
-from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.words import LOWER, Words, runs_of, split_words
+from flightlens.llm.words import LOWER, Words, hash_spans, runs_of, split_words
 
 #: Offsets of the 2nd to 4th character of a subsequence: up to two characters may lie between its four.
 OFFSETS = [o for o in combinations(range(1, 6), 3)]
@@ -25,6 +26,7 @@ class TrainingLimits:
     """How much the classifier learns from."""
 
     most_documents: int = 8000  #: labelled documents used, chosen by a hash of their id
+    hard_sentences: int = 4000  #: sentences of clean documents, those nearest to the toxic side, in each fit
     landmarks: int = 192
     rounds: int = 3  #: times that the sentences' telling words are chosen anew
     penalty: float = 1e-3
@@ -142,53 +144,104 @@ def _fit_scale(scorer: Scorer, margins: np.ndarray, toxic: np.ndarray) -> None:
     scorer.slope, scorer.shift = float(w[0]), float(w[1])
 
 
-def train(texts: list[str], toxic: np.ndarray, limits: TrainingLimits = TrainingLimits()) -> Scorer:
+class Sentences(NamedTuple):
+    """Documents as sentences of word numbers, and the distinct words by number."""
+
+    word: np.ndarray  #: the number of each word in text order
+    bounds: np.ndarray  #: each sentence's first word, and one past the last
+    owner: np.ndarray  #: the document that each sentence belongs to
+    distinct: Words
+
+
+def _packed(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the given spans side by side, and where each ends there."""
+    size = end - start
+    ends = np.cumsum(size)
+    return data[np.repeat(start - ends + size, size) + np.arange(size.sum())], ends
+
+
+def _read(texts: Iterable[pa.Array]) -> Sentences:
+    """Split arrays of texts at lines' ends and after words that end in a full stop, or in an exclamation or question mark."""
+    none = np.zeros(0, np.int64)
+    hashes, begins, owners, words, docs = [], [none], [none], 0, 0
+    names, data, ends = none.view(np.uint64), none.astype(np.uint8), none  # the distinct words so far, by hash
+    for i, j, array in ((i, j, a) for a in texts for i, j in runs_of(a)):
+        found = split_words(array[i:j], LOWER)
+        if len(found.hash):
+            new = np.isin(found.data[found.end - 1], np.frombuffer(b".!?", np.uint8))
+            lines = np.concatenate(([0], np.cumsum(found.data == 10)))
+            new = np.append(True, new[:-1] | (lines[found.start[1:]] > lines[found.end[:-1]]))
+            new[found.first[:-1][np.diff(found.first) > 0]] = True
+            at = np.flatnonzero(new)
+            begins.append(at + words)
+            owners.append(np.searchsorted(found.first, at, "right") - 1 + docs)
+            starts = np.append(np.append(0, ends)[: len(ends)], found.start + len(data))
+            names, some = np.unique(np.append(names, found.hash), return_index=True)
+            data, ends = _packed(np.append(data, found.data), starts[some], np.append(ends, found.end + len(data))[some])
+            hashes.append(found.hash)
+        words, docs = words + len(found.hash), docs + j - i
+    numbers = [np.searchsorted(names, h).astype(np.int32) for h in hashes]
+    distinct = Words(names, np.append(0, ends)[: len(ends)], ends, np.array([0, len(names)]), data)
+    return Sentences(np.concatenate([none, *numbers]).astype(np.int32), np.append(np.concatenate(begins), words), np.concatenate(owners), distinct)
+
+
+def _bare(words: Words) -> Words:
+    """The words without punctuation at their edges."""
+    marks = np.zeros(256, bool)
+    marks[list(b".,;:!?")] = True
+    start, end = words.start.copy(), words.end.copy()
+    while len(some := np.flatnonzero((start < end) & marks[words.data[np.minimum(start, len(words.data) - 1)]])):
+        start[some] += 1
+    while len(some := np.flatnonzero((start < end) & marks[words.data[end - 1]])):
+        end[some] -= 1
+    return Words(hash_spans(words.data, start, end), start, end, words.first, words.data)
+
+
+def _telling_words(read: Sentences, toxic: np.ndarray, most: int) -> list[bytes]:
+    """The words that tell toxic documents from others best, by the documents that have them."""
+    bare = _bare(read.distinct)
+    names, some, number = np.unique(bare.hash, return_index=True, return_inverse=True)
+    owner = np.repeat(read.owner, np.diff(read.bounds))
+    pairs = np.unique(number[read.word].astype(np.int64) * len(toxic) + owner)
+    seen = [np.bincount(pairs[toxic[pairs % len(toxic)] == k] // len(toxic), minlength=len(names)) for k in (0, 1)]
+    many = [max(1, int((toxic == k).sum())) for k in (0, 1)]
+    excess = (seen[1] / many[1] - seen[0] / many[0]) / np.sqrt((seen[0] + seen[1] + 1) / len(toxic))
+    long = bare.end[some] - bare.start[some] > 2
+    good = np.flatnonzero(long & (seen[1] > 1) & (seen[1] * many[0] > 20 * seen[0] * many[1]))
+    words = [(-excess[k], bare.data[bare.start[some[k]] : bare.end[some[k]]].tobytes()) for k in good]
+    return [w for _, w in sorted(words)[:most]]
+
+
+def train(texts: Iterable[pa.Array], toxic: np.ndarray, limits: TrainingLimits = TrainingLimits()) -> Scorer:
     """Learn from documents' labels which sentences, and which words in them, are toxic.
 
-    Landmarks are the words that tell toxic documents from others best, and the clean words most like these. Each
-    sentence is represented by its word nearest to the toxic side. Only the worst sentence of a toxic document must
-    be toxic, while every sentence of a clean one is clean; so the choice of words and the fit take turns.
+    ``texts`` are arrays of texts; ``toxic`` has a 0 or 1 for each text of all arrays together. Landmarks are the words
+    that tell toxic documents from others best, and the clean words most like these. Each sentence is represented by its
+    word nearest to the toxic side. Only the worst sentence of a toxic document must be toxic, while every sentence of a
+    clean one is clean; so the choice of words and the fit take turns.
     """
-    seen: dict[bytes, list[int]] = {}
-    number: dict[bytes, int] = {}  # sentences are kept as word numbers
-    flat, sizes, owners = array("i"), array("i"), array("i")
-    for i, text in enumerate(texts):
-        found = set()
-        for sentence in re.split(r"(?<=[.!?])\s|\n", text or ""):
-            words = sentence.encode().lower().split()
-            if words:
-                flat.extend(number.setdefault(w, len(number)) for w in words)
-                sizes.append(len(words))
-                owners.append(i)
-                found.update(w.strip(b".,;:!?") for w in words)
-        for w in found:
-            seen.setdefault(w, [0, 0])[int(toxic[i])] += 1
-    many = [max(1, int((toxic == k).sum())) for k in (0, 1)]
-    excess = {w: (n[1] / many[1] - n[0] / many[0]) / np.sqrt((n[0] + n[1] + 1) / len(texts)) for w, n in seen.items() if w and len(w) > 2}
-    telling = [w for w in sorted(excess, key=lambda w: (-excess[w], w)) if seen[w][1] > 1 and seen[w][1] * many[0] > 20 * seen[w][0] * many[1]]
-    telling = telling[: limits.landmarks // 2]
+    read = _read(texts)
+    flat, bounds, owner, data = read.word, read.bounds, read.owner, read.distinct
+    telling = _telling_words(read, toxic, limits.landmarks // 2) if len(flat) else []
     if not telling:
         scorer = Scorer({})
         scorer.slope, scorer.shift = 0.0, float(np.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 0.5))) if len(toxic) else -3.0
         return scorer
+    listed = lambda k: data.data[data.start[flat[k]] : data.end[flat[k]]].tobytes()
     marks = _features(telling)
     scorer = Scorer(_summed(marks, np.full(len(marks), 1 / len(marks))))
-    listed = list(number)
-    data = split_words(pa.array([b" ".join(listed).decode()]))
-    flat, owner = np.frombuffer(flat, np.int32), np.frombuffer(owners, np.int32)
-    bounds = np.concatenate(([0], np.cumsum(np.frombuffer(sizes, np.int32))))
     for turn in range(limits.rounds):
         score = scorer.of_words(data)[flat]
         worst = np.array([a + int(np.argmax(score[a:b])) for a, b in zip(bounds, bounds[1:])])
         order = np.lexsort((-score[worst], owner))
         leads = order[np.unique(owner[order], return_index=True)[1]]  # the worst sentence of each document
         clean = order[toxic[owner[order]] == 0]
-        hard = clean[np.argsort(-score[worst[clean]], kind="stable")][:4000]
+        hard = clean[np.argsort(-score[worst[clean]], kind="stable")][: limits.hard_sentences]
         chosen = np.concatenate([leads[toxic[owner[leads]] == 1], np.union1d(leads[toxic[owner[leads]] == 0], hard)])
-        words = [listed[flat[k]] for k in worst[chosen]]
+        words = [listed(k) for k in worst[chosen]]
         label = np.where(toxic[owner[chosen]] == 1, 1.0, -1.0)
         if turn == 0:
-            near = list(dict.fromkeys(listed[flat[k]] for k in worst[hard]))[: limits.landmarks - len(marks)]
+            near = list(dict.fromkeys(listed(k) for k in worst[hard]))[: limits.landmarks - len(marks)]
             marks += _features(near)
             values, vectors = np.linalg.eigh(_kernel(marks, marks))
             kept = values > 1e-6 * values[-1]
@@ -197,9 +250,9 @@ def train(texts: list[str], toxic: np.ndarray, limits: TrainingLimits = Training
         mapped = _kernel(_features(list(distinct)), marks) @ half
         weights, bias = _fit_margin(mapped[[distinct[w] for w in words]], label, limits.penalty)
         scorer = Scorer(_summed(marks, half @ weights), bias)
-    score, margins = scorer.of_words(data)[flat], np.full(len(texts), -1.0)
+    score, margins = scorer.of_words(data)[flat], np.full(len(toxic), -1.0)
     places = np.searchsorted(owner, np.unique(owner))
-    margins[np.unique(owner)] = np.maximum.reduceat(score, bounds[:-1][places]) if len(flat) else -1.0
+    margins[np.unique(owner)] = np.maximum.reduceat(score, bounds[:-1][places])
     _fit_scale(scorer, margins, toxic)
     return scorer
 
@@ -212,15 +265,18 @@ def _summed(marks: list[dict[int, float]], weights: np.ndarray) -> dict[int, flo
     return out
 
 
-def toxicity(labelled: DataFrame, limits: TrainingLimits = TrainingLimits()) -> Column:
-    """Column expression over ``text``: how likely a document is toxic (0 to 1), learnt from ``labelled``.
+def toxicity(docs: DataFrame, labels: DataFrame, limits: TrainingLimits = TrainingLimits()) -> Column:
+    """Column expression over ``text``: how likely a document is toxic (0 to 1), learnt from ``labels``.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1; null rows are left out), of which at most
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null rows are left out) for some of ``docs``, of which at most
     ``limits.most_documents`` are used. Every whole text is scored; one without words scores lowest.
     """
-    some = labelled.where("toxic is not null").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(limits.most_documents).select("text", "toxic").toArrow()
-    scorer = train(some["text"].to_pylist(), some["toxic"].to_numpy().astype(int), limits)
-    shared = labelled.sparkSession.sparkContext.broadcast(scorer)
+    some = labels.select("doc_id", F.col("toxic").cast("int").alias("is_toxic")).dropna().distinct()
+    some = some.orderBy(F.xxhash64("doc_id"), "doc_id", "is_toxic").limit(limits.most_documents)
+    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").toArrow()  # no more labels than the limit
+    rows = rows.take(pa.compute.sort_indices(rows, [("doc_id", "ascending"), ("text", "ascending"), ("is_toxic", "ascending")]))
+    scorer = train(rows["text"].chunks, rows["is_toxic"].to_numpy().astype(int), limits)
+    shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     def score(texts: pa.Array) -> pa.Array:
         parts = [shared.value.probability(shared.value.of_texts(texts[i:j])) for i, j in runs_of(texts)]

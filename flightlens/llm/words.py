@@ -82,10 +82,11 @@ def split_words(texts: pa.Array, letters: np.ndarray | None = None) -> Words:
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | begins[1:]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(_hash(data, start, end), start, end, np.searchsorted(start, offsets), data)
+    return Words(hash_spans(data, start, end), start, end, np.searchsorted(start, offsets), data)
 
 
-def _hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each ``start`` to its ``end``; the starts ascend."""
     out, i = np.empty(len(start), np.uint64), 0
     while i < len(start):
         low = start[i]

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -220,14 +221,28 @@ def test_altered_insults_score_high():
     rng = random.Random(2)
     clean = [f"{_sentence(rng, 9)}. {_sentence(rng, 9)}." for _ in range(200)]
     toxic = [f"{_sentence(rng, 9)}. {_sentence(rng, 4)} {rng.choice(['numbskull', 'wretched'])} {_sentence(rng, 4)}." for _ in range(60)]
-    scorer = toxicity.train([*clean, *toxic], np.array([0] * 200 + [1] * 60))
-    import pyarrow as pa
-
+    scorer = toxicity.train([pa.array([*clean, *toxic])], np.array([0] * 200 + [1] * 60))
     tests = ["you numbxskull there", "what a w-retched day", _sentence(rng, 9), "", None]
     p = scorer.probability(scorer.of_texts(pa.array(tests, pa.string()))).tolist()
     assert min(p[:2]) > 0.7 and max(p[2:]) < 0.3
 
 
+def test_toxicity_of_odd_rows_is_defined(spark, empty):
+    # Made-up documents; every tenth holds an insult.
+    rng = random.Random(5)
+    rows = [(i, f"{_sentence(rng, 8)} {'numbskull' if i % 10 == 0 else 'neighbour'} {_sentence(rng, 5)}.", 7, "k") for i in range(300)]
+    rows += [(900, None, 7, "k"), (901, "", 7, "k"), (None, "a numbskull", 7, "k"), rows[0], (902, "word " * 300_000 + "numbskull", 7, "k")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, score string")
+    labels = [(i, int(i % 10 == 0)) for i in range(300)] + [(0, 1), (900, None), (901, 0), (None, 1), (5000, 1)]
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    got = docs.select("doc_id", toxicity.toxicity(docs, labels).alias("p")).collect()
+    assert len(got) == len(rows) and all(0 <= r["p"] <= 1 for r in got)
+    high = {r["doc_id"] for r in got if r["p"] >= 0.7}
+    assert high == {*range(0, 300, 10), None, 902}
+    assert docs.select(toxicity.toxicity(docs, labels.limit(0))).distinct().count() == 1
+    assert empty.select(toxicity.toxicity(empty, labels)).count() == 0
+
+
 def test_token_files_round_trip(spark, docs, empty, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
