@@ -212,14 +212,22 @@ def delay_causes(flights: DataFrame) -> DataFrame:
     )
 
 
+#: The flights of one aircraft on one day.
+AIRCRAFT_DAY = ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"]
+
+
+def _flown(flights: DataFrame) -> DataFrame:
+    """Each flight that an aircraft made, once."""
+    return flights.where(F.col("TAIL_NUMBER").isNotNull() & (F.col("CANCELLED") == 0)).dropDuplicates(["FLIGHT_ID"])
+
+
 def aircraft_rotations(flights: DataFrame) -> DataFrame:
     """Each flown flight with the flight that the same aircraft made just before on that day.
 
     Copies of a flight count once. The first flight of the day (LEG 1) has no previous one.
     """
-    flown = flights.where(F.col("TAIL_NUMBER").isNotNull() & (F.col("CANCELLED") == 0)).dropDuplicates(["FLIGHT_ID"])
-    day = Window.partitionBy("TAIL_NUMBER", "YEAR", "MONTH", "DAY").orderBy("SCHEDULED_DEPARTURE", "FLIGHT_ID")
-    return flown.select(
+    day = Window.partitionBy(*AIRCRAFT_DAY).orderBy("SCHEDULED_DEPARTURE", "FLIGHT_ID")
+    return _flown(flights).select(
         "FLIGHT_ID",
         "TAIL_NUMBER",
         F.row_number().over(day).alias("LEG"),
@@ -229,6 +237,28 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
     )
 
 
+def delay_cascades(flights: DataFrame) -> DataFrame:
+    """How far each late arrival carries through the rest of the aircraft's day.
+
+    A flight is knocked on if it departs late after a late arrival of the flight before. Flights between two that are
+    not knocked on belong together; they are a cascade if the first one arrives late. One shuffle serves the order of
+    the day and the sums.
+    """
+    day = Window.partitionBy(*AIRCRAFT_DAY).orderBy("SCHEDULED_DEPARTURE", "FLIGHT_ID")
+    knocked = is_delayed("DEPARTURE_DELAY") & is_delayed(F.lag("ARRIVAL_DELAY").over(day))
+    legs = _flown(flights).select(*AIRCRAFT_DAY, "FLIGHT_ID", "ARRIVAL_DELAY", "DEPARTURE_DELAY", F.row_number().over(day).alias("LEG"), knocked.alias("KNOCKED"))
+    runs = legs.withColumn("RUN", F.count_if(~F.col("KNOCKED")).over(Window.partitionBy(*AIRCRAFT_DAY).orderBy("LEG")))
+    return runs.groupBy(*AIRCRAFT_DAY, "RUN").agg(
+        F.min_by("FLIGHT_ID", "LEG").alias("FIRST_FLIGHT_ID"),
+        F.max_by("FLIGHT_ID", "LEG").alias("LAST_FLIGHT_ID"),
+        F.count("*").alias("FLIGHTS"),
+        F.min_by("ARRIVAL_DELAY", "LEG").alias("FIRST_ARRIVAL_DELAY"),
+        F.coalesce(F.sum(F.when(F.col("KNOCKED"), F.col("DEPARTURE_DELAY"))), F.lit(0.0)).alias("KNOCK_ON_MINUTES"),
+    ).where("FIRST_ARRIVAL_DELAY > 0").select(
+        "FIRST_FLIGHT_ID", "LAST_FLIGHT_ID", "TAIL_NUMBER", "FLIGHTS", "FIRST_ARRIVAL_DELAY", "KNOCK_ON_MINUTES"
+    )
+
+
 def fanout_size(df: DataFrame, key: str = "FLIGHT_NUMBER") -> DataFrame:
     """Size of the many-to-many self-join on ``key`` without building it.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.expressions import binary_target, hhmm_hour
 from flightlens.operators import clean as cl
-from flightlens.operators import delays, enrich, evaluate, profile, sampling
+from flightlens.operators import delays, drift, enrich, evaluate, profile, sampling
 from flightlens.operators.features import DISTANCE_SPLITS, engineer
 from flightlens.plans import workspace
 from flightlens.sources.tables import FlightTables
@@ -190,6 +190,18 @@ def summary_diffs(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.summary_column(diffs, "DEPARTURE_VS_ARRIVAL_DIFF")
 
 
+def delay_cascades(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delays.delay_cascades(_t(spark, base_dir).flights())
+
+
+def input_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month by month, how far flights and upcoming flights stray from the earlier ones."""
+    t = _t(spark, base_dir)
+    columns = [c for c in t.upcoming().columns if c in t.flights().columns]
+    both = t.flights().select(*columns).unionByName(t.upcoming().select(*columns))
+    return drift.monthly_drift(enrich.enrich_flights(both, t.airlines(), t.airports()))
+
+
 def prediction_fanout_size(spark: SparkSession, base_dir: str) -> DataFrame:
     return delays.fanout_size(_t(spark, base_dir).flights(), "FLIGHT_NUMBER")
 

@@ -133,6 +133,26 @@ select FLIGHT_ID, TAIL_NUMBER, row_number() over d as LEG, lag(FLIGHT_ID) over d
        lag(ARRIVAL_DELAY) over d as PREVIOUS_ARRIVAL_DELAY, DEPARTURE_DELAY
 from f window d as (partition by TAIL_NUMBER, YEAR, MONTH, DAY order by SCHEDULED_DEPARTURE nulls first, FLIGHT_ID)"""
 
+# Follows each cascade flight by flight.
+DELAY_CASCADES_SQL = """
+with recursive f as (
+  select distinct on (FLIGHT_ID) * from flights where TAIL_NUMBER is not null and CANCELLED = 0),
+legs as (
+  select *, row_number() over d as leg, coalesce(lag(ARRIVAL_DELAY) over d > 0 and DEPARTURE_DELAY > 0, false) as knocked
+  from (select * replace (case when isnan(ARRIVAL_DELAY) then null else ARRIVAL_DELAY end as ARRIVAL_DELAY,
+                          case when isnan(DEPARTURE_DELAY) then null else DEPARTURE_DELAY end as DEPARTURE_DELAY) from f)
+  window d as (partition by TAIL_NUMBER, YEAR, MONTH, DAY order by SCHEDULED_DEPARTURE nulls first, FLIGHT_ID)),
+walk as (
+  select FLIGHT_ID as first_id, ARRIVAL_DELAY as first_delay, 0.0::double as minutes, FLIGHT_ID, TAIL_NUMBER, YEAR, MONTH, DAY, leg, 1 as n
+  from legs where ARRIVAL_DELAY > 0 and not knocked
+  union all
+  select w.first_id, w.first_delay, w.minutes + l.DEPARTURE_DELAY, l.FLIGHT_ID, l.TAIL_NUMBER, l.YEAR, l.MONTH, l.DAY, l.leg, w.n + 1
+  from walk w join legs l on l.TAIL_NUMBER = w.TAIL_NUMBER and l.YEAR = w.YEAR and l.MONTH = w.MONTH and l.DAY = w.DAY and l.leg = w.leg + 1
+  where l.knocked)
+select first_id as FIRST_FLIGHT_ID, arg_max(FLIGHT_ID, n) as LAST_FLIGHT_ID, any_value(TAIL_NUMBER) as TAIL_NUMBER,
+       max(n)::bigint as FLIGHTS, any_value(first_delay) as FIRST_ARRIVAL_DELAY, arg_max(minutes, n) as KNOCK_ON_MINUTES
+from walk group by first_id"""
+
 DELAY_FLAGS_SQL = """
 select FLIGHT_ID,
        case when DEPARTURE_DELAY > 0 then 'SIM' else 'NÃO' end as LIKELY_DEPARTURE_DELAY,
@@ -379,3 +399,30 @@ f as (
          DAY_OF_WEEK::double as DAY_OF_WEEK, MONTH::double as MONTH
   from c)
 select FLIGHT_ID, {", ".join(_z(c) for c in _SCALED)} from f"""
+
+# Compares the shares of all values in a month and before it, whether the month has them or not.
+INPUT_DRIFT_SQL = f"""
+with flights_and_upcoming as (
+  select YEAR, MONTH, DAY_OF_WEEK, AIRLINE, ORIGIN_AIRPORT, DESTINATION_AIRPORT, SCHEDULED_DEPARTURE, SCHEDULED_ARRIVAL, DISTANCE from flights
+  union all
+  select YEAR, MONTH, DAY_OF_WEEK, AIRLINE, ORIGIN_AIRPORT, DESTINATION_AIRPORT, SCHEDULED_DEPARTURE, SCHEDULED_ARRIVAL, DISTANCE from upcoming_flights),
+e as ({ENRICHED_FLIGHTS_SQL.replace("from flights f", "from flights_and_upcoming f")}),
+features as (
+  select YEAR, MONTH, {", ".join(f"coalesce({c}, 'UNKNOWN') as {c}" for c in TWELVE)},
+         coalesce(DAY_OF_WEEK::varchar, '-') as DAY_OF_WEEK,
+         coalesce(({_HOUR.format(c="SCHEDULED_DEPARTURE")})::varchar, '-') as DEPARTURE_HOUR,
+         coalesce(({_HOUR.format(c="SCHEDULED_ARRIVAL")})::varchar, '-') as ARRIVAL_HOUR,
+         case when isnan(DISTANCE) or DISTANCE < 0 or DISTANCE is null then '-' else least(floor(DISTANCE / 500), 4)::varchar end as DISTANCE_BUCKET
+  from e),
+v as (unpivot features on columns(* exclude (YEAR, MONTH)) into name FEATURE value VALUE),
+months as (select distinct YEAR, MONTH from v),
+sides as (
+  select m.YEAR, m.MONTH, v.FEATURE, v.VALUE,
+         (count(*) filter (where v.YEAR = m.YEAR and v.MONTH = m.MONTH))::double as now_n,
+         (count(*) filter (where (v.YEAR, v.MONTH) < (m.YEAR, m.MONTH)))::double as before_n
+  from months m join v on (v.YEAR, v.MONTH) <= (m.YEAR, m.MONTH) group by all),
+shares as (select *, sum(now_n) over s as flights, sum(before_n) over s as earlier from sides window s as (partition by YEAR, MONTH, FEATURE))
+select YEAR, MONTH, FEATURE, any_value(flights)::bigint as FLIGHTS,
+       (coalesce(sum(now_n) filter (where before_n = 0), 0) / any_value(flights))::double as NEW_SHARE,
+       (sum(abs(now_n / flights - before_n / earlier)) / 2)::double as DRIFT
+from shares where earlier > 0 group by YEAR, MONTH, FEATURE"""

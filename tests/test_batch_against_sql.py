@@ -52,6 +52,8 @@ PAIRS = {
     "distance_bucket": sql.DISTANCE_BUCKET_SQL,
     "delay_cause_breakdown": sql.DELAY_CAUSE_BREAKDOWN_SQL,
     "aircraft_rotation_delays": sql.AIRCRAFT_ROTATION_DELAYS_SQL,
+    "delay_cascades": sql.DELAY_CASCADES_SQL,
+    "input_drift": sql.INPUT_DRIFT_SQL,
     "prediction_fanout_size": sql.PREDICTION_FANOUT_SIZE_SQL,
 }
 
