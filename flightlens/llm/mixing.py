@@ -12,6 +12,9 @@ from flightlens.llm.rows import fresh_name, running_total, saved
 #: Step of the golden-ratio sequence: the fractional parts of its multiples fill [0, 1) evenly, whatever their number.
 GOLDEN = 0.6180339887498949
 SPREAD = 2**62
+#: Blocks that a source may give beyond its slots. Golden-ratio points fill any interval evenly but for a number of
+#: points that grows with the logarithm of their count, and stays below this for any count that can occur.
+SPARE_BLOCKS = 32
 
 
 def word_count(text: str | Column) -> Column:
@@ -48,8 +51,9 @@ def mix_sources(
     Each source's documents are shuffled by a hash and laid end to end, as often over as ``most`` allows, and cut
     into blocks of ``block_words``. Slot n of the schedule belongs to the source whose share of the cumulated targets
     holds the fractional part of n times the golden ratio; the k-th slot of a source takes its k-th block. So the mix
-    keeps to the weights in every stretch, not only overall. Each source gives its target to the word: its last block is
-    cut there, and a block for which the schedule has no slot left, as in very small sources, joins another's slot.
+    keeps to the weights in every stretch, not only overall. A source's last block is cut at its target. Where the
+    schedule ends a few slots short of it, the source's last slot takes the blocks left, ``SPARE_BLOCKS`` at most; a very
+    small source without any slot gives its blocks at the end.
 
     Returns ``doc_id``, ``source``, ``key`` (a hash of the text), ``copies`` (equal rows, which share alike), ``size``,
     ``source_size``, ``target``, ``taken`` (words of each copy, repeats counted) and ``first_slot``. Null sources are
@@ -67,20 +71,20 @@ def mix_sources(
     placed = units.withColumn("name", F.xxhash64(F.col("source").isNull(), "source")).where("length > 0")
     shuffled = F.pmod(F.xxhash64("key", "doc_id", F.lit(seed)), F.lit(SPREAD))
     placed = running_total(placed, ["name"], shuffled, "length", rows, "begin")
-    placed = placed.join(targets.select("name", "source_size", "target"), "name")
+    count = int(share * total) // block_words + 1 if total else 0
+    slots = saved(schedule(targets, count))
+    served = slots.groupBy("name").agg(F.count("*").alias("served"), F.max("slot").alias("last_slot"))
+    served = targets.select("name", "source_size", "target").join(served, "name", "left").fillna({"served": 0, "last_slot": count})
+    placed = placed.join(served, "name")
     passes = F.explode(F.sequence(F.lit(0), F.lit(int(-(-most // 1)) - 1)))
     stream = placed.withColumn("pass", passes).withColumn("begin", F.col("begin") + F.col("pass") * F.col("source_size"))
     stream = stream.withColumn("end", F.least(F.col("begin") + F.col("length"), F.round("target").cast("long"), F.floor(most * F.col("source_size"))))
-    first, last = F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words)
-    pieces = stream.where(F.col("begin") < F.col("end")).withColumn("block", F.explode(F.sequence(first, last)))
+    first, last = F.floor(F.col("begin") / block_words), F.least(F.floor((F.col("end") - 1) / block_words), F.col("served") + SPARE_BLOCKS - 1)
+    pieces = stream.where((F.col("begin") < F.col("end")) & (first <= last)).withColumn("block", F.explode(F.sequence(first, last)))
     piece = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("begin", F.col("block") * block_words)
-    count = int(share * total) // block_words + 1 if total else 0
-    within = (F.col("block") + F.pmod("name", F.lit(1 << 20)) / (1 << 20)) * block_words / F.greatest("target", F.lit(float(block_words)))
-    shared = F.least(F.floor(within * count), F.lit(max(0, count - 1)))
-    pieces = pieces.select("name", "block", "doc_id", "key", piece.alias("words"), shared.alias("shared_slot"))
-
-    slots = schedule(targets, count)
-    mixed = pieces.join(slots, ["name", "block"], "left").withColumn("slot", F.coalesce("slot", "shared_slot")).groupBy("name", "doc_id", "key").agg(F.sum("words").alias("words"), F.min("slot").alias("first_slot"))
+    pieces = pieces.select("name", "block", "doc_id", "key", "last_slot", piece.alias("words"))
+    mixed = pieces.join(slots, ["name", "block"], "left").withColumn("slot", F.coalesce("slot", "last_slot"))
+    mixed = mixed.groupBy("name", "doc_id", "key").agg(F.sum("words").alias("words"), F.min("slot").alias("first_slot"))
     every = units.withColumn("name", F.xxhash64(F.col("source").isNull(), "source")).join(targets.drop("source"), "name")
     same = [every[c].eqNullSafe(mixed[c]) for c in ("name", "doc_id", "key")]
     taken = F.floor(F.coalesce("words", F.lit(0)) / F.col("copies")).alias("taken")
@@ -88,21 +92,22 @@ def mix_sources(
 
 
 def schedule(targets: DataFrame, slots: int) -> DataFrame:
-    """``slot``, ``name`` and ``block``: which source each slot serves and how many slots it had before."""
-    spark = targets.sparkSession
-    ends = Window.partitionBy(F.lit(0)).orderBy("name")
-    parts = targets.where("target > 0").select("name", F.sum("target").over(ends).alias("high"), "target")
-    parts = parts.withColumn("all", F.sum("target").over(Window.partitionBy(F.lit(0))))
-    bounds = parts.select("name", ((F.col("high") - F.col("target")) / F.col("all")).alias("low"), (F.col("high") / F.col("all")).alias("high"))
-    listed = bounds.agg(F.sort_array(F.collect_list(F.struct("high", "low", "name"))).alias("sources")).first()["sources"]
-    # A chain of comparisons finds the source of a point; the list of sources is one row each.
-    place = F.expr(f"array({','.join(f'{b.high!r}D' for b in listed)})") if listed else F.array().cast("array<double>")
-    names = F.expr(f"array({','.join(f'{b.name}L' for b in listed)})") if listed else F.array().cast("array<bigint>")
+    """``slot``, ``name`` and ``block``: which source each slot serves and how many slots it had before.
+
+    Sources lie side by side on [0, 1), each as wide as its share of the targets. As many equal bins as there are
+    sources bring a slot's point together with the few sources that it can fall on.
+    """
+    order, everything = Window.partitionBy(F.lit(0)).orderBy("name"), Window.partitionBy(F.lit(0))
+    parts = targets.where("target > 0").select("name", (F.sum("target").over(order) / F.sum("target").over(everything)).alias("high"))
+    parts = parts.select("name", F.lag("high", 1, 0.0).over(order).alias("low"), F.when(F.lead("name").over(order).isNotNull(), F.col("high")).otherwise(2.0).alias("high"))
+    bins = max(1, parts.count())
+    bin_of = lambda point: F.least(F.floor(point * bins), F.lit(bins - 1))
+    spans = parts.withColumn("bin", F.explode(F.sequence(bin_of(F.col("low")), bin_of(F.col("high")))))
     point = F.col("id") * F.lit(GOLDEN) - F.floor(F.col("id") * F.lit(GOLDEN))
-    at = F.least(F.size(F.filter(place, lambda high: high <= F.col("point"))), F.lit(max(0, len(listed) - 1)))
-    dealt = spark.range(slots if listed else 0).withColumn("point", point).select(F.col("id").alias("slot"), F.get(names, at).alias("name"), F.lit(1).alias("one"))
-    order = F.floor(F.col("slot") / F.lit(float(max(1, slots))) * F.lit(float(SPREAD))).cast("long")
-    return running_total(dealt, ["name"], order, "one", slots, "block").select("slot", "name", "block")
+    points = targets.sparkSession.range(slots).select(F.col("id").alias("slot"), point.alias("point"), bin_of(point).alias("bin"))
+    dealt = points.join(spans, "bin").where("point >= low and point < high").select("slot", "name", F.lit(1).alias("one"))
+    place = F.floor(F.col("slot") / F.lit(float(max(1, slots))) * F.lit(float(SPREAD))).cast("long")
+    return running_total(dealt, ["name"], place, "one", slots, "block").select("slot", "name", "block")
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:

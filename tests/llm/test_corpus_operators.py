@@ -184,6 +184,23 @@ def test_mixture_meets_its_targets(docs, empty):
     assert mixing.mixed_documents(docs).columns == docs.columns and mixing.mix_sources(empty).count() == 0
 
 
+def test_the_schedule_decides_what_is_taken(spark, monkeypatch):
+    # Made-up sources of 3000, 6000 and 9000 words.
+    rows = [(100 * s + i, "word " * 300, f"source{s}") for s in (1, 2, 3) for i in range(10 * s)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    whole = mixing.mix_sources(docs).collect()
+    real = mixing.schedule
+    monkeypatch.setattr(mixing, "schedule", lambda targets, slots: real(targets, slots).where("slot < 40"))
+    part = mixing.mix_sources(docs).collect()
+    assert sum(r["taken"] for r in part) <= (40 + 3 * mixing.SPARE_BLOCKS) * 64 < sum(r["taken"] for r in whole)
+    slots = {r["name"]: r["n"] for r in real(_targets(spark, [1.0, 3.0, 2.0]), 600).where("slot between 200 and 319").groupBy("name").agg(F.count("*").alias("n")).collect()}
+    assert all(abs(slots[i] - 20 * t) <= 2 for i, t in enumerate([1, 3, 2]))
+
+
+def _targets(spark, targets):
+    return spark.createDataFrame(list(enumerate(targets)), "name long, target double")
+
+
 def test_tiny_sources_keep_their_share_of_the_mixture(spark):
     rows = [(i, "word " * 15, f"tiny{i}") for i in range(40)] + [(100 + i, "word " * 500, "large") for i in range(20)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
