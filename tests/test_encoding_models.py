@@ -6,10 +6,11 @@ import math
 
 from pyspark.ml.feature import StandardScalerModel, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from flightlens.operators import encoding
-from flightlens.operators.features import FEATURES, POST_FLIGHT_COLUMNS, stage_of
+from flightlens.operators.features import FEATURES, POST_FLIGHT_COLUMNS, SCALED_FEATURES, TREE_FEATURES, TreeFeatures, stage_of
 from flightlens.plans import batch, modeling, training
 from tests.conftest import duck, rows_equal
 
@@ -124,3 +125,21 @@ def test_fanout_size_law(spark, sf0001):
               .groupBy("FLIGHT_NUMBER").agg(F.count("*").alias("n")).collect()]
     assert row["joined_rows"] == sum(n * n for n in counts)
     assert row["rows"] == sum(counts)
+
+
+def test_forests_read_every_slot_in_a_short_vector(spark):
+    """A block of 40 labels, one of 2, and two numbers: the 35th label and an unknown one, then the first labels."""
+    sparse = Vectors.sparse(44, {34: 2.5, 43: -1.5})
+    dense = Vectors.dense([3.0] + [0.0] * 39 + [4.0, 0.0, 7.0, 0.0])
+    centred = Vectors.dense([-0.1] * 33 + [6.0] + [-0.1] * 6 + [-0.5, 0.5, -7.0, 0.0])
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate([sparse, dense, centred])], ["id", SCALED_FEATURES])
+    short = TreeFeatures([40, 2], 2, True)
+    got = [r[TREE_FEATURES].toArray().tolist() for r in short.transform(rows).orderBy("id").collect()]
+    assert got == [[2, 1, 2, 0, -1.5], [0, 0, 0, 7, 0], [1, 1, 1, -7, 0]]
+    assert short.columns() == [0, 0, 1, 2, 3]
+
+
+def test_forest_features_do_not_grow_with_the_labels(spark, sf0001):
+    run = training.ensure(spark, sf0001, training.SAMPLED)
+    assert encoding.layout(run.pipeline).width > 500
+    assert run.models.rf_departure.numFeatures < 50
