@@ -139,6 +139,22 @@ def test_forests_read_every_slot_in_a_short_vector(spark):
     assert short.columns() == [0, 0, 1, 2, 3]
 
 
+def test_forests_read_the_same_from_encoded_rows_and_from_stored_vectors(spark, sf0001):
+    run = training.ensure(spark, sf0001, training.SAMPLED)
+    encoded = run.pipeline.transform(run.test_rows())
+    stored = stage_of(run.pipeline, TreeFeatures).transform(encoded.select("FLIGHT_ID", SCALED_FEATURES))
+    for_all = [sorted((r["FLIGHT_ID"], r[TREE_FEATURES].toArray().tolist()) for r in df.collect()) for df in (encoded, stored)]
+    assert for_all[0] and for_all[0] == for_all[1]
+
+
+def test_flights_alike_are_trained_on_one_after_another(spark, sf0001):
+    flights = batch._t(spark, sf0001).flights().select("FLIGHT_ID", "ARRIVAL_DELAY", "ORIGIN_AIRPORT")
+    rows = training.arranged(flights, 1000, ["ARRIVAL_DELAY"]).withColumn("PART", F.spark_partition_id()).collect()
+    assert len({r["PART"] for r in rows}) == training.LEAST_PARTITIONS
+    for a, b in zip(rows, rows[1:]):
+        assert a["PART"] != b["PART"] or a["ARRIVAL_DELAY"] is None or a["ARRIVAL_DELAY"] <= b["ARRIVAL_DELAY"]
+
+
 def test_forest_features_do_not_grow_with_the_labels(spark, sf0001):
     run = training.ensure(spark, sf0001, training.SAMPLED)
     assert encoding.layout(run.pipeline).width > 500
