@@ -55,6 +55,20 @@ def test_forests_predict_the_same_on_any_number_of_cores(sf0001, tmp_path):
     assert found[0] == found[1] and found[0].count("|") > 50
 
 
+def test_a_report_trains_only_the_models_it_needs(spark, sf0001, tmp_path, monkeypatch, small_forests):
+    for name in TABLES:  # flights of its own, so that no saved run is found
+        FlightTables(spark, sf0001).read(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    fitted, fit = [], training._fit_models
+    monkeypatch.setattr(training, "_fit_models", lambda rows, cfg: fitted.append(cfg.model_names) or fit(rows, cfg))
+    alone = [q(spark, str(tmp_path)).collect() for q in (modeling.lr_arrival_delayed, modeling.rf_arrival_delay)]
+    assert dict(modeling.stage_counts(spark, str(tmp_path)).collect())["original"] == FlightTables(spark, sf0001).flights().count()
+    assert fitted == [("lr_arrival",), ("rf_arrival",)]
+    training.train(spark, str(tmp_path), training.ALL_FLIGHTS)
+    together = [q(spark, str(tmp_path)).collect() for q in (modeling.lr_arrival_delayed, modeling.rf_arrival_delay)]
+    assert [sorted(rows) for rows in alone] == [sorted(rows) for rows in together]
+    assert len(fitted) == 3
+
+
 def test_an_interrupted_retraining_leaves_the_old_models_in_use(spark, sf0001, monkeypatch, small_forests):
     cfg = training.TrainingConfig("interrupted", sample_fraction=0.5)
     before = training.train(spark, sf0001, cfg)
