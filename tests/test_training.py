@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import subprocess
 import sys
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +85,24 @@ def test_an_interrupted_retraining_leaves_the_old_models_in_use(spark, sf0001, m
     assert after.folder == before.folder and after.predictions().count() == before.predictions().count()
 
 
+def test_the_features_are_saved_while_the_models_are_fitted(spark, sf0001, monkeypatch, small_forests):
+    cfg, fit, saved = training.TrainingConfig("side_steps", sample_fraction=0.5), training._fit_models, []
+
+    def wait_for_the_save(rows, cfg):
+        job = training.job_folder(spark, FlightTables(spark, sf0001), cfg).removeprefix("file:")
+        until = time.monotonic() + 60
+        while not saved and time.monotonic() < until:
+            saved.extend(glob.glob(f"{job}/*/models/feature_pipeline/metadata/_SUCCESS"))
+            time.sleep(0.1)
+        return fit(rows, cfg)
+
+    monkeypatch.setattr(training, "_fit_models", wait_for_the_save)
+    run = training.train(spark, sf0001, cfg)
+    assert saved
+    sampled = dict(run.manifest["stage_counts"])["sampled"]
+    assert run.manifest["duplicates"]["rows"] == sampled == run.scored().count() + dict(run.manifest["stage_counts"])["train"]
+
+
 def _as_csv(spark, base_dir, folder):
     """The three tables as files with a header; the columns of half the flights stand in another order."""
     tables = FlightTables(spark, base_dir)
